@@ -150,7 +150,7 @@ class PartitionedTable:
         self.partition_col = partition_col
 
     def exists(self) -> bool:
-        return fs.exists(self.spark, f"{self.path}/_SUCCESS")
+        return fs.exists(self.spark, f"{self.path}/_CREATED")
 
     def read(self) -> DataFrame:
         if not self.exists():
@@ -175,8 +175,9 @@ class PartitionedTable:
         )
 
     def create(self, df: DataFrame) -> None:
-        """First run: create the table from ``df``."""
+        """First run: create the table from ``df``; the marker is written once the data committed."""
         self._write(df, self.path, "overwrite")
+        fs.write_text(self.spark, f"{self.path}/_CREATED", "")
 
     def replace_partitions(self, df: DataFrame, staging_dir: str) -> None:
         """Replace exactly the partitions that occur in ``df``."""
