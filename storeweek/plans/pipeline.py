@@ -73,11 +73,12 @@ class Warehouse:
         self.build_log = RawTable(spark, BUILD_LOG, [], f"{self.root}/meta/build_log")
 
     # ---- state ------------------------------------------------------------
-    def raw_frames(self) -> dict[str, DataFrame]:
-        return {name: t.read() for name, t in self.raw.items()}
+    def raw_frames(self, exclude_load: str | None = None) -> dict[str, DataFrame]:
+        return {name: t.read(exclude_load) for name, t in self.raw.items()}
 
-    def loaded(self) -> DataFrame:
-        frames = self.raw_frames()
+    def loaded(self, exclude_load: str | None = None) -> DataFrame:
+        """(feed, path) of loaded files; ``exclude_load`` leaves out one load being redone."""
+        frames = self.raw_frames(exclude_load)
         return landing.loaded_paths({feed: frames[name] for feed, name in S.RAW_TABLE_OF_FEED.items()})
 
     def succeeded_runs(self) -> Runs:
@@ -90,20 +91,22 @@ class Warehouse:
     def ingest(self, landing_lines: DataFrame, landing_files: DataFrame, loaded_at: dt.datetime) -> dict[str, int]:
         """Append the good lines of every pending file; bad lines go to quarantine.
 
-        The pending rule skips files already in a raw table, so a rerun after
-        a stop appends each file once; each feed's append commits as one job.
+        The pending rule skips files already in a raw table.  The load id is
+        fixed by the load time and the pending set is computed without that
+        load, so a rerun after a stop rewrites the same load with the same
+        files: nothing is lost or doubled.
         """
-        loaded = self._checkpoint(self.loaded())
-        lines = landing_lines
+        load_id = "batch-" + loaded_at.strftime("%Y%m%dT%H%M%S")
+        loaded = self._checkpoint(self.loaded(load_id))
         counts = {}
         bad_all = None
         for feed, name in S.RAW_TABLE_OF_FEED.items():
-            parsed = self._checkpoint(landing.parse_pending(lines, landing_files, loaded, feed, loaded_at))
-            self.raw[name].append(landing.good_rows(parsed, feed))
+            parsed = self._checkpoint(landing.parse_pending(landing_lines, landing_files, loaded, feed, loaded_at))
+            self.raw[name].append(landing.good_rows(parsed, feed), load_id)
             bad = landing.bad_rows(parsed, feed)
             bad_all = bad if bad_all is None else bad_all.unionByName(bad)
             counts[feed] = parsed.where(F.col("reason").isNull()).count()
-        self.quarantine.append(bad_all)
+        self.quarantine.append(bad_all, load_id)
         return counts
 
     def _checkpoint(self, df: DataFrame) -> DataFrame:
@@ -158,7 +161,7 @@ class Warehouse:
         ).collect()
         failing = quality.failing_tests(report)
         if failing:
-            self.build_log.append(spark.createDataFrame([(rid, run_ts, "failed")], BUILD_LOG))
+            self.build_log.append(spark.createDataFrame([(rid, run_ts, "failed")], BUILD_LOG), f"run-{rid}-failed")
             raise BuildFailed(f"quality tests failed: {[(r.table_name, r.check, r.columns) for r in failing]}")
 
         # Publish.
@@ -167,7 +170,7 @@ class Warehouse:
         self._publish_history(self.fact, fact_target, fact_changes, source, run_ts, "fact")
         self._publish_history(self.snapshot, snap_target, snap_changes, source, run_ts, "snapshot")
         self.fact_v2.write(marts.snapshot_to_fact(self.snapshot.read()))
-        self.build_log.append(spark.createDataFrame([(rid, run_ts, "succeeded")], BUILD_LOG))
+        self.build_log.append(spark.createDataFrame([(rid, run_ts, "succeeded")], BUILD_LOG), f"run-{rid}")
         return spark.createDataFrame(report, quality.QUALITY_REPORT)
 
     def _publish_history(self, table, target, changes, source, run_ts, kind) -> None:
@@ -205,7 +208,8 @@ class Warehouse:
         self.build_log.append(
             self.spark.createDataFrame(
                 [(rid, ts, "succeeded") for rid, ts in zip(runs.ids, runs.stamps)], BUILD_LOG
-            )
+            ),
+            "backfill",
         )
 
     def table_counts(self) -> DataFrame:

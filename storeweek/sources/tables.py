@@ -64,27 +64,47 @@ def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 
 class RawTable:
-    """An append-only raw table: the given base files plus appended loads."""
+    """An append-only raw table: the given base files plus appended loads.
+
+    Every append is one ``load=<id>`` folder written by one job, so a load is
+    published whole or not at all, and rewriting the same load id (a retried
+    stream batch) replaces it instead of doubling it.
+    """
 
     def __init__(self, spark: SparkSession, schema: T.StructType, base_paths: Sequence[str], append_dir: str | None):
         self.spark = spark
         self.schema = schema
         self.base_paths = list(base_paths)
         self.append_dir = append_dir
-
-    def read(self) -> DataFrame:
-        paths = list(self.base_paths)
-        if self.append_dir and fs.exists(self.spark, self.append_dir):
-            paths.append(self.append_dir)
-        if not paths:
+        self.cols = [f.name for f in schema.fields]
+
+    def _appended(self, exclude_load: str | None = None) -> DataFrame | None:
+        if not self.append_dir or not any(n.startswith("load=") for n in fs.list_dirs(self.spark, self.append_dir)):
+            return None
+        df = self.spark.read.schema(self.schema).parquet(self.append_dir)
+        if exclude_load is not None:
+            df = df.where(F.col("load") != exclude_load)
+        return df.select(*self.cols)
+
+    def read(self, exclude_load: str | None = None) -> DataFrame:
+        parts = []
+        if self.base_paths:
+            parts.append(self.spark.read.schema(self.schema).parquet(*self.base_paths).select(*self.cols))
+        extra = self._appended(exclude_load)
+        if extra is not None:
+            parts.append(extra)
+        if not parts:
             return empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths).select(*[f.name for f in self.schema.fields])
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
-    def append(self, df: DataFrame) -> None:
-        """Append rows (S11).  The job commit publishes all files or none."""
+    def append(self, df: DataFrame, load_id: str) -> None:
+        """Append rows as load ``load_id`` (S11); the same id rewrites that load only."""
         if not self.append_dir:
             raise ValueError("this raw table has no append location")
-        df.select(*[f.name for f in self.schema.fields]).write.mode("append").parquet(self.append_dir)
+        df.select(*self.cols).write.mode("overwrite").parquet(f"{self.append_dir}/load={load_id}")
 
 
 class VersionedTable:
