@@ -114,22 +114,31 @@ def parse_lines(lines: DataFrame, feed: str, loaded_at: dt.datetime) -> DataFram
 
     Output: the feed's raw columns with ``_loaded_at`` and ``_source_file``,
     plus ``path``, ``line_no``, ``line`` and ``reason`` (NULL for a good line).
+    Splitting, typing and validation are separate projections, so each
+    expression is evaluated once per line and the generated code stays small.
     """
     fields = FEED_FIELDS[feed]
     n = len(fields)
-    f = split_fields(F.col("line"), n)
-    cols = {}
-    problems = [F.when(field_count(F.col("line")) != n, F.concat(F.lit(f"expected {n} fields, found "), field_count(F.col("line")).cast("string")))]
+    split = lines.select(
+        "path", "line_no", "line", split_fields(F.col("line"), n).alias("_f"), field_count(F.col("line")).alias("_nf")
+    )
+    texts = split.select(
+        "path", "line_no", "line", "_nf", *[_null_token(F.col(f"_f.c{i}")).alias(f"_r{i}") for i in range(1, n + 1)]
+    )
+    schema = S.RAW_SCHEMAS[feed]
+    typed = texts.select(
+        "*",
+        *[
+            _parse(F.col(f"_r{i}"), fd.kind)[0].cast(schema[fd.name].dataType).alias(fd.name)
+            for i, fd in enumerate(fields, start=1)
+        ],
+    )
+    problems = [F.when(F.col("_nf") != n, F.concat(F.lit(f"expected {n} fields, found "), F.col("_nf").cast("string")))]
     for i, fd in enumerate(fields, start=1):
-        raw = _null_token(f.getField(f"c{i}"))
-        val, ok = _parse(raw, fd.kind)
-        cols[fd.name] = val
-        problems.append(F.when(~ok, F.lit(f"bad {fd.name}")))
+        problems.append(F.when(F.col(f"_r{i}").isNotNull() & F.col(fd.name).isNull(), F.lit(f"bad {fd.name}")))
     reason = F.concat_ws("; ", *problems)
-    schema = S.RAW_SCHEMAS[feed]
-    typed = [cols[fl.name].cast(schema[fl.name].dataType).alias(fl.name) for fl in fields]
-    return lines.select(
-        *typed,
+    return typed.select(
+        *[fd.name for fd in fields],
         lit_ts(loaded_at).alias("_loaded_at"),
         F.col("path").alias("_source_file"),
         "path",
