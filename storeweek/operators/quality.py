@@ -21,7 +21,7 @@ def _rows(spark: SparkSession, schema: T.StructType, rows: list) -> DataFrame:
 
 
 def check_not_null(df: DataFrame, table_name: str, cols: Sequence[str]) -> DataFrame:
-    """One row per column: the number of NULL rows and whether there are none (Q1)."""
+    """One row per column: the number of NULL rows and whether there are none."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
     stack = ", ".join(f"'{c}', `{c}`" for c in cols)
     return counts.selectExpr(f"stack({len(cols)}, {stack}) as (column_name, failures)").select(
@@ -33,7 +33,7 @@ def check_not_null(df: DataFrame, table_name: str, cols: Sequence[str]) -> DataF
 
 
 def check_unique(df: DataFrame, table_name: str, col: str) -> DataFrame:
-    """Repeated non-NULL values of one column, with their row counts (Q2)."""
+    """Repeated non-NULL values of one column, with their row counts."""
     return (
         df.where(F.col(col).isNotNull())
         .groupBy(col)
@@ -49,7 +49,7 @@ def check_unique(df: DataFrame, table_name: str, col: str) -> DataFrame:
 
 
 def check_unique_combination(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Repeated combinations of ``cols``; NULL parts group together (Q3)."""
+    """Repeated combinations of ``cols``; NULL parts group together."""
     return (
         df.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("occurrences"))
@@ -64,7 +64,7 @@ def anti_join_orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFram
 
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, key: str, report_cols: Sequence[str]) -> DataFrame:
-    """Child rows whose ``key`` is NULL or missing from the parent (Q4)."""
+    """Child rows whose ``key`` is NULL or missing from the parent."""
     return anti_join_orphans(child, parent, key).select(*report_cols)
 
 
@@ -117,7 +117,7 @@ CHECK_ROW_COUNTS = T.StructType(
 
 
 def check_row_counts(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """Compare expected and actual counts; each side is a one-row ``n`` DataFrame (Q5)."""
+    """Compare expected and actual counts; each side is a one-row ``n`` DataFrame."""
     parts = []
     for name, (exp, act) in pairs.items():
         parts.append(
@@ -186,7 +186,7 @@ WARN_ONLY_TABLES = {"stg_stores", "stg_sales", "stg_features"}
 
 
 def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """All declared tests as (table_name, check, columns, failures, passed) (Q6)."""
+    """All declared tests as (table_name, check, columns, failures, passed)."""
     parts = []
     for t, cols in NOT_NULL.items():
         parts.append(

@@ -12,7 +12,7 @@ from storeweek.plans.timeline import Runs
 
 
 def sales_by_store_holiday(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Total weekly sales per store and holiday flag (A5, J7, O1).
+    """Total weekly sales per store and holiday flag.
 
     The fact is first summed per store and week, so the star join and the
     final shuffle see one row per store-week instead of one per department.
@@ -29,7 +29,7 @@ def sales_by_store_holiday(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 
 def version_history(fact: DataFrame) -> DataFrame:
-    """Every version numbered from the oldest within its key (O2)."""
+    """Every version numbered from the oldest within its key."""
     w = Window.partitionBy(*S.KEY).orderBy("vrsn_start_date", "insert_date")
     wk = Window.partitionBy(*S.KEY)
     return fact.select(

@@ -161,7 +161,7 @@ def loaded_paths(raw_tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def list_landing_files(landing_files: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Every non-empty landing file with its feed and whether it is loaded (S2)."""
+    """Every non-empty landing file with its feed and whether it is loaded."""
     files = landing_files.where(F.col("length") > 0).withColumn("feed", feed_of(F.col("path")))
     mark = loaded.select("feed", "path", F.lit(True).alias("_hit"))
     return files.join(mark, ["feed", "path"], "left").select(
@@ -170,7 +170,7 @@ def list_landing_files(landing_files: DataFrame, loaded: DataFrame) -> DataFrame
 
 
 def ingest_backlog(spark: SparkSession, landing_files: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Pending and loaded non-empty files per feed; all three feeds always appear (T2)."""
+    """Pending and loaded non-empty files per feed; all three feeds always appear."""
     listed = list_landing_files(landing_files, loaded)
     counts = listed.groupBy("feed").agg(
         F.count_if(~F.col("loaded")).alias("pending_files"), F.count_if(F.col("loaded")).alias("loaded_files")
@@ -220,7 +220,7 @@ def bad_rows(parsed: DataFrame, feed: str) -> DataFrame:
 def ingest_feed(
     landing_lines: DataFrame, landing_files: DataFrame, loaded: DataFrame, feed: str, loaded_at: dt.datetime
 ) -> DataFrame:
-    """Typed rows with lineage for every good line of the feed's pending files (S4-S7)."""
+    """Typed rows with lineage for every good line of the feed's pending files."""
     return good_rows(parse_pending(landing_lines, landing_files, loaded, feed, loaded_at), feed)
 
 
@@ -238,7 +238,7 @@ def ingest_quarantine(
 def preview_landing(
     landing_lines: DataFrame, landing_files: DataFrame, loaded: DataFrame, feed: str = "sales", n: int = 5
 ) -> DataFrame:
-    """Up to ``n`` data lines of the pending files, split into text fields (S3, O3)."""
+    """Up to ``n`` data lines of the pending files, split into text fields."""
     files = pending_files(landing_files, loaded, feed)
     width = len(FEED_FIELDS[feed])
     f = split_fields(F.col("line"), width)

@@ -47,14 +47,14 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def table_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a stored table by path (S8)."""
+    """Read a stored table by path."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
     df = reader.parquet(path)
     return df.select(*[f.name for f in schema.fields]) if schema is not None else df
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish a query under a name without storing rows (S9)."""
+    """Publish a query under a name without storing rows."""
     df.createOrReplaceTempView(name)
     return df
 
@@ -101,7 +101,7 @@ class RawTable:
         return out
 
     def append(self, df: DataFrame, load_id: str) -> None:
-        """Append rows as load ``load_id`` (S11); the same id rewrites that load only."""
+        """Append rows as load ``load_id``; the same id rewrites that load only."""
         if not self.append_dir:
             raise ValueError("this raw table has no append location")
         df.select(*self.cols).write.mode("overwrite").parquet(f"{self.append_dir}/load={load_id}")
@@ -142,7 +142,7 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(p).select(*[f.name for f in self.schema.fields])
 
     def write(self, df: DataFrame) -> str:
-        """Write ``df`` as the next version (S10); earlier versions stay readable."""
+        """Write ``df`` as the next version; earlier versions stay readable."""
         allv = self._all_versions()
         nxt = (allv[-1] + 1) if allv else 1
         target = f"{self.path}/v={nxt:06d}"
