@@ -59,7 +59,7 @@ def check_unique_combination(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def anti_join_orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows with no parent row; NULL keys never match, duplicates kept (J8)."""
+    """Child rows with no parent row; NULL keys never match, duplicates kept."""
     return child.join(parent.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
 
 
@@ -69,7 +69,7 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, key: str, report_cols
 
 
 def duplicate_key_count(df: DataFrame, table_name: str, keys: Sequence[str]) -> DataFrame:
-    """Keys held by more than one row, and the surplus rows they carry (A4)."""
+    """Keys held by more than one row, and the surplus rows they carry."""
     return (
         df.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"))
@@ -85,7 +85,7 @@ def duplicate_key_count(df: DataFrame, table_name: str, keys: Sequence[str]) ->
 
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Global row count of each table, combined into one result (A2)."""
+    """Global row count of each table, combined into one result."""
     parts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), F.col("row_count").cast("bigint")
@@ -99,7 +99,7 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def column_completeness(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Total rows beside the non-NULL count of each column (A3)."""
+    """Total rows beside the non-NULL count of each column."""
     counts = df.agg(F.count(F.lit(1)).alias("_total"), *[F.count(c).alias(c) for c in cols])
     stack = ", ".join(f"'{c}', `{c}`" for c in cols)
     return counts.selectExpr("_total", f"stack({len(cols)}, {stack}) as (column_name, non_null_rows)").select(
@@ -137,7 +137,7 @@ def check_row_counts(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFr
 
 
 def except_current_state(fact: DataFrame, fact_v2: DataFrame) -> DataFrame:
-    """Open rows of either fact that the other lacks, over key and measures (X1).
+    """Open rows of either fact that the other lacks, over key and measures.
 
     Distinct rows, NULLs equal, both directions; passing means no rows.
     """

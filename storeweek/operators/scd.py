@@ -45,17 +45,17 @@ def assert_unique_keys(df: DataFrame, keys: Sequence[str], what: str = "source")
 
 # ---- filters --------------------------------------------------------------
 def current_versions(fact: DataFrame) -> DataFrame:
-    """Open versions of the versioned fact (P4)."""
+    """Open versions of the versioned fact."""
     return fact.where(F.col("vrsn_end_date") == lit_date(S.OPEN_DATE))
 
 
 def closed_versions(fact: DataFrame) -> DataFrame:
-    """Superseded versions of the versioned fact (P5)."""
+    """Superseded versions of the versioned fact."""
     return fact.where(F.col("vrsn_end_date") != lit_date(S.OPEN_DATE))
 
 
 def key_lookup(df: DataFrame, **key) -> DataFrame:
-    """Equality filter on a whole or partial key, joined by AND (P6)."""
+    """Equality filter on a whole or partial key, joined by AND."""
     cond = F.lit(True)
     for c, v in key.items():
         cond = cond & (F.col(c) == F.lit(v))
@@ -63,7 +63,7 @@ def key_lookup(df: DataFrame, **key) -> DataFrame:
 
 
 def update_where(df: DataFrame, predicate: Column, assignments: Mapping[str, Column]) -> DataFrame:
-    """Correct rows in place: ``assignments`` apply where ``predicate`` holds (M6).
+    """Correct rows in place: ``assignments`` apply where ``predicate`` holds.
 
     A NULL predicate matches nothing; all other rows and columns are unchanged.
     """
@@ -80,7 +80,7 @@ def update_where(df: DataFrame, predicate: Column, assignments: Mapping[str, Col
 def scd1_merge(
     target: DataFrame, source: DataFrame, keys: Sequence[str], keep: Sequence[str] = ("insert_date",)
 ) -> DataFrame:
-    """Upsert ``source`` into ``target`` on ``keys`` (M1, M2).
+    """Upsert ``source`` into ``target`` on ``keys``.
 
     A new key is inserted.  A matched key takes every source column, NULLs
     included, except the ``keep`` columns, which stay as they were.  Keys
@@ -106,7 +106,7 @@ def scd1_merge(
 
 # ---- SCD2 (versioned fact with date bounds) -------------------------------
 def open_version(source: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """New open versions ``[run date, OPEN)`` stamped with the run clock (P8)."""
+    """New open versions ``[run date, OPEN)`` stamped with the run clock."""
     stamp = run_stamp(run_ts)
     return source.select(
         *S.KEY,
@@ -119,7 +119,7 @@ def open_version(source: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
 
 def join_changed_keys(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Source keys whose open version differs in any measure (J4), with how many differ."""
+    """Source keys whose open version differs in any measure, with how many differ."""
     cur = current_versions(target).select(*S.KEY, *S.MEASURES).alias("t")
     s = source.select(*S.KEY, *S.MEASURES).alias("s")
     j = s.join(cur, [F.col(f"s.{k}") == F.col(f"t.{k}") for k in S.KEY], "inner")
@@ -129,7 +129,7 @@ def join_changed_keys(source: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def anti_join_new_rows(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Source rows with no open version (J6)."""
+    """Source rows with no open version."""
     return source.join(current_versions(target).select(*S.KEY), S.KEY, "left_anti")
 
 
@@ -139,12 +139,12 @@ def vanished_keys(source: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def semi_join_rows_to_close(target: DataFrame, keys: DataFrame) -> DataFrame:
-    """Open rows whose key changed (J5)."""
+    """Open rows whose key changed."""
     return current_versions(target).join(keys.select(*S.KEY), S.KEY, "left_semi")
 
 
 def scd2_close_changed(target: DataFrame, source: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Close open versions whose measures changed: end = run date, update_date = run clock (M3).
+    """Close open versions whose measures changed: end = run date, update_date = run clock.
 
     Every other row is returned unchanged and no row is added.
     """
@@ -162,7 +162,7 @@ def scd2_close_changed(target: DataFrame, source: DataFrame, run_ts: dt.datetime
 
 
 def scd2_apply(target: DataFrame, source: DataFrame, run_ts: dt.datetime, check_source: bool = True) -> DataFrame:
-    """One whole SCD2 step (M4): close changed versions, then open a version
+    """One whole SCD2 step: close changed versions, then open a version
     for every source row whose key has no open version left."""
     if check_source:
         assert_unique_keys(source, S.KEY)
@@ -194,7 +194,7 @@ def scd2_changes(target: DataFrame, source: DataFrame, run_ts: dt.datetime) -> D
 
 # ---- check-strategy snapshot (timestamp bounds, NULL open end) ------------
 def scd2_snapshot(target: DataFrame, source: DataFrame, run_ts: dt.datetime, check_source: bool = True) -> DataFrame:
-    """One step of the check-strategy snapshot over the ten measures (M5).
+    """One step of the check-strategy snapshot over the ten measures.
 
     Open rows (``valid_to`` NULL) whose measures changed get ``valid_to`` = run
     clock with ``updated_at`` left as it was; every source row whose key then

@@ -21,7 +21,7 @@ def majority_holiday(true_rows: F.Column, false_rows: F.Column) -> F.Column:
 
 
 def dim_date_build(latest_sales: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Business weeks seen in the sales source, with integer key and holiday flag (D1).
+    """Business weeks seen in the sales source, with integer key and holiday flag.
 
     The flag comes from sales only; conflicting lines are settled by majority,
     so a week never appears twice.
@@ -40,7 +40,7 @@ def dim_date_build(latest_sales: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
 
 def dim_store_build(latest_sales: DataFrame, latest_stores: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Store and department pairs seen in sales, with the store's type and size (D2, J1).
+    """Store and department pairs seen in sales, with the store's type and size.
 
     Pairs are reduced to distinct values before the join, so the join sees one
     row per pair instead of one per sales line.
@@ -63,12 +63,12 @@ def join_store_departments(stores: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def join_sales_features(sales: DataFrame, features: DataFrame) -> DataFrame:
-    """Left join on store and exact week; unmatched sales keep NULL conditions (J2)."""
+    """Left join on store and exact week; unmatched sales keep NULL conditions."""
     return sales.join(features.drop("is_holiday"), ["store_id", "sales_date"], "left")
 
 
 def join_date_key(sales: DataFrame, dim_date: DataFrame, dim_rows: int | None = None) -> DataFrame:
-    """Look up the surrogate date key by calendar date; NULL dates drop out (J3).
+    """Look up the surrogate date key by calendar date; NULL dates drop out.
 
     ``dim_rows`` is the known size of ``dim_date``; the dimension is broadcast
     only when that size is known and small.
@@ -85,7 +85,7 @@ def sales_enriched(
     dim_date: DataFrame | None = None,
     dim_rows: int | None = None,
 ) -> DataFrame:
-    """Weekly sales joined with store-week conditions and the date key (D3).
+    """Weekly sales joined with store-week conditions and the date key.
 
     With a stored date dimension the key is looked up there; otherwise it is
     computed from the date, which gives the same key without a join.
@@ -105,7 +105,7 @@ def sales_enriched(
 
 
 def snapshot_to_fact(snapshot: DataFrame) -> DataFrame:
-    """Give the snapshot the versioned fact's shape, bounds kept as timestamps (P9)."""
+    """Give the snapshot the versioned fact's shape, bounds kept as timestamps."""
     return snapshot.select(
         *S.KEY,
         *S.MEASURES,
