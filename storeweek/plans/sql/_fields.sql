@@ -13,7 +13,7 @@ data_lines as (
 split as (
   select path, line_no, line, len(string_split(line, ',')) as nf,
          list_transform(string_split(line, ','),
-           x -> case when regexp_replace(regexp_replace(x, '^"(.*)"$', '\1'), '""', '"', 'g') in ('', 'NA') then null
+           lambda x: case when regexp_replace(regexp_replace(x, '^"(.*)"$', '\1'), '""', '"', 'g') in ('', 'NA') then null
                      else regexp_replace(regexp_replace(x, '^"(.*)"$', '\1'), '""', '"', 'g') end) as f
   from data_lines
 )
