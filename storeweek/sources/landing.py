@@ -114,14 +114,16 @@ def parse_lines(lines: DataFrame, feed: str, loaded_at: dt.datetime) -> DataFram
 
     Output: the feed's raw columns with ``_loaded_at`` and ``_source_file``,
     plus ``path``, ``line_no``, ``line`` and ``reason`` (NULL for a good line).
-    Splitting, typing and validation are separate projections, so each
-    expression is evaluated once per line and the generated code stays small.
+    The CSV split is evaluated once per line; typing and validation read its
+    fields.
     """
     fields = FEED_FIELDS[feed]
     n = len(fields)
-    split = lines.select(
-        "path", "line_no", "line", split_fields(F.col("line"), n).alias("_f"), field_count(F.col("line")).alias("_nf")
-    )
+    # The split runs inside a one-row generator: filters on the result (good
+    # or bad line) are pushed down through projections with their aliases
+    # inlined, which would otherwise re-run the CSV parse in every field check.
+    parsed = F.struct(split_fields(F.col("line"), n).alias("_f"), field_count(F.col("line")).alias("_nf"))
+    split = lines.select("path", "line_no", "line", F.inline(F.array(parsed)))
     texts = split.select(
         "path", "line_no", "line", "_nf", *[_null_token(F.col(f"_f.c{i}")).alias(f"_r{i}") for i in range(1, n + 1)]
     )
