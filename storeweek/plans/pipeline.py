@@ -110,7 +110,14 @@ class Warehouse:
         return counts
 
     def _checkpoint(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True)
+        """Cut lineage by writing ``df`` once to the scratch folder and reading it back.
+
+        An eager ``DataFrame.checkpoint`` computes an unpersisted plan twice,
+        once to count and once to save it.
+        """
+        path = self._scratch("step")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     # ---- build ------------------------------------------------------------
     def build(self, run_ts: dt.datetime, cutoff: dt.datetime | None = None, run_id: int | None = None) -> DataFrame:
@@ -200,6 +207,9 @@ class Warehouse:
         """Write the state after ``runs`` directly, from the one-pass replay."""
         raw = self.raw_frames()
         tl = SourceTimeline(raw["raw_sales"], raw["raw_features"], runs)
+        # Both dimensions, the fact and the snapshot derive from the per-key
+        # states; writing them once keeps four tables from recomputing them.
+        tl.states = self._checkpoint(tl.states)
         self.dim_date.write(tl.dim_date_history())
         self.dim_store.write(tl.dim_store_history(raw["raw_stores"]))
         self.fact.create(tl.fact_history())
