@@ -17,7 +17,9 @@ from __future__ import annotations
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 
 BLOCK_BYTES = 8192
 SHARD_TOKENS = 1 << 20
-CACHED_PIECES = 300_000
+CACHED_PIECES = 600_000
 END_ID = 0
 
 _HEAD = struct.Struct("<4sBQI")
@@ -151,32 +153,56 @@ class WaveletMatrix:
 class TextEncoder:
     """Whole texts to token ids with a byte-level tokenizer file.
 
-    The tokenizer never joins a space to the text before it, so a text is cut
-    there and each distinct piece is encoded once while it stays in memory.
+    The tokenizer never joins a space to the text before it, nor marks to a
+    letter before them.  So a text is cut at its spaces, and each distinct piece
+    is put together from its word and its last marks, which are encoded once
+    while they stay in memory.
     """
 
+    MARKS = ".,;:!?#$%&*|"
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {}
-
-    @staticmethod
-    def pieces(text: str) -> list[str]:
-        if re.search(r"\s \s", text):  # a run of spaces is encoded as one
-            return re.split(r"(?<=\S)(?= \S)", text)
-        first, *rest = text.split(" ")
-        return [first, *(" " + x for x in rest)]
+        self._known: dict[str, bytes | None] = {}
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [array("I", x.ids).tobytes() for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Note the ids of texts that follow a space; those that start with white space, or are empty, have none of their own."""
+        known, marked, words = self._known, [], set()
+        for x in pieces:
+            word = x.rstrip(self.MARKS)
+            if not x or x[0].isspace():
+                known[x] = None
+            elif word != x and word and word[-1].isalnum():
+                marked.append((x, word, x[len(word) :]))
+                words.add(word)
+            else:
+                words.add(x)
+        new = list(words.difference(known))
+        known.update(zip(new, self._ids([" " + x for x in new]), strict=True))
+        ends = list({x for _, _, x in marked})
+        end = dict(zip(ends, self._ids(ends), strict=True))
+        for x, word, marks in marked:
+            known[x] = known[word] + end[marks]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [self.pieces(x) for x in texts]
+        """The ids of each text as unsigned 32-bit integers."""
         if len(self._known) > CACHED_PIECES:
             self._known.clear()
-        new = list(set().union(*cut).difference(self._known))
-        for x, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self._known[x] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self._known.__getitem__, x)) for x in cut]
+        cut = [x.split(" ") for x in texts]
+        first = self._ids([x.pop(0) for x in cut])
+        self._learn(set(filterfalse(self._known.__contains__, chain.from_iterable(cut))))
+        out = []
+        for text, start, rest in zip(texts, first, cut, strict=True):
+            try:
+                out.append(start + b"".join(map(self._known.__getitem__, rest)))
+            except TypeError:  # white space after a space: only cut where there is a single one
+                out.append(b"".join(self._ids(re.split(r"(?<=\S)(?= \S)", text))))
+        return out
 
 
 _ENCODERS: dict[str, TextEncoder] = {}
