@@ -30,7 +30,7 @@ MIN_REPEATED = 40
 
 def template_keys(line: Column) -> Column:
     """A hash for each template that ``line`` fits, with its number of words; none for short lines."""
-    masked = F.regexp_replace(F.regexp_replace(line, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", "<*>"), SPACE, " ")
+    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+", "<*>")).otherwise(line)
 
     def keys(words: Column) -> Column:
         n = F.size(words)
@@ -43,7 +43,7 @@ def template_keys(line: Column) -> Column:
         exact = F.array(F.xxhash64(n, F.lit(-1), words))
         return F.when(n >= MIN_VARIABLE, F.concat(exact, F.array(*map(without, range(STRETCHES))))).when(n >= MIN_WORDS, exact)
 
-    return F.transform(F.array(F.split(F.trim(masked), " ")), lambda w: F.struct(F.size(w).alias("words"), keys(w).alias("keys")))[0]
+    return F.transform(F.array(F.filter(F.split(masked, SPACE), lambda x: x != "")), lambda w: F.struct(F.size(w).alias("words"), keys(w).alias("keys")))[0]
 
 
 def drop_recurring_lines(docs: DataFrame, dropped: str | None = None) -> DataFrame:

@@ -15,7 +15,10 @@ chunk is traced back on its own.
 from __future__ import annotations
 
 import functools
+import re
+from array import array
 from collections.abc import Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +31,7 @@ from storeweek.llm.frames import slices, written
 CHUNK = 16384
 #: No piece is longer.
 REACH = 16
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 SLICE = 1 << 20
 
 State = tuple[int, int]
@@ -42,7 +45,7 @@ class PieceCodec:
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self._known: dict[str, np.ndarray] = {}
+        self._known: dict[str, bytes] = {}
         m = self.model
         self.scores = {m.id_to_piece(i).replace("▁", " "): m.get_score(i) for i in range(m.get_piece_size()) if not (m.is_control(i) or m.is_unknown(i) or m.is_byte(i) or m.is_unused(i))}
         self.fits = functools.lru_cache(200_000)(self._fits)
@@ -51,21 +54,16 @@ class PieceCodec:
         """``text`` cut before each run of spaces, without one space at each start."""
         if "  " not in text and not text.startswith(" ") and not text.endswith(" "):
             return text.split(" ") if text else []
-        out, start, text = [], 0, " " + text
-        for at in range(1, len(text)):
-            if text[at] == " " and text[at - 1] != " ":
-                out.append(text[start + 1 : at])
-                start = at
-        return [*out, text[start + 1 :]] if len(text) > 1 else []
+        return [x[1:] for x in re.split(r"(?<=[^ ])(?= )", " " + text)] if text else []
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as the model encodes it whole."""
         cut = [self.words(x.replace("▁", " ")) for x in texts]
         if len(self._known) > CACHED_WORDS:
             self._known.clear()
-        new = list(set().union(*cut).difference(self._known))
+        new = list(set(filterfalse(self._known.__contains__, chain.from_iterable(cut))))
         for x, ids in zip(new, self.model.encode(new, num_threads=1), strict=True):
-            self._known[x] = np.array(ids if x else [self.model.piece_to_id("▁")], np.int32).tobytes()  # a last space is a piece of its own
+            self._known[x] = array("i", ids if x else [self.model.piece_to_id("▁")]).tobytes()  # a last space is a piece of its own
         return [np.frombuffer(b"".join(map(self._known.__getitem__, x)), np.int32) for x in cut]
 
     def decode(self, ids: list[list[int]]) -> list[str]:

@@ -14,6 +14,7 @@ Spark's committer publishes whole shards only and any file system works.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 import zlib
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 BLOCK_BYTES = 8192
 SHARD_TOKENS = 1 << 20
-CACHED_PIECES = 600_000
+CACHED_PIECES = 1_000_000
 END_ID = 0
 
 _HEAD = struct.Struct("<4sBQI")
@@ -162,6 +163,7 @@ class TextEncoder:
     MARKS = ".,;:!?#$%&*|"
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one worker per core
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
