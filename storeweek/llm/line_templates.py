@@ -29,7 +29,7 @@ MIN_REPEATED = 40
 
 
 def template_keys(line: Column) -> Column:
-    """A hash for each template that ``line`` fits, with its number of words; none for short lines."""
+    """``words``, the number of words of ``line``, and ``keys``, a hash for each template that it fits; null for short lines."""
     masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+", "<*>")).otherwise(line)
 
     def keys(words: Column) -> Column:
@@ -43,7 +43,7 @@ def template_keys(line: Column) -> Column:
         exact = F.array(F.xxhash64(n, F.lit(-1), words))
         return F.when(n >= MIN_VARIABLE, F.concat(exact, F.array(*map(without, range(STRETCHES))))).when(n >= MIN_WORDS, exact)
 
-    return F.transform(F.array(F.filter(F.split(masked, SPACE), lambda x: x != "")), lambda w: F.struct(F.size(w).alias("words"), keys(w).alias("keys")))[0]
+    return F.transform(F.array(F.filter(F.split(masked, SPACE), lambda x: x != "")), lambda w: F.struct(F.size(w).alias("words"), keys(w).alias("keys")))
 
 
 def drop_recurring_lines(docs: DataFrame, dropped: str | None = None) -> DataFrame:
@@ -58,7 +58,7 @@ def drop_recurring_lines(docs: DataFrame, dropped: str | None = None) -> DataFra
     same, flags, count = fresh("same"), fresh("flags"), fresh("count")
     text = F.col("text")
     lines = docs.where(text.isNotNull()).select(F.xxhash64(text).alias("same"), "doc_id", F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    lines = written(lines.select("same", "doc_id", "at", template_keys(F.col("line")).alias("t")).select("same", "doc_id", "at", "t.*"), "line-templates")
+    lines = written(lines.select("same", "doc_id", "at", F.inline(template_keys(F.col("line")))).where("keys is not null"), "line-templates")
     fits = lines.select("same", "doc_id", "at", "words", F.explode("keys").alias("key"))
     texts = fits.groupBy("key", "same").agg(F.min("doc_id").alias("doc_id"), F.first("words").alias("words"))
     known = texts.groupBy("key").agg(F.count("*").alias("texts"), F.min("words").alias("words"), F.min(F.struct("doc_id", "same")).alias("first"))
