@@ -86,7 +86,7 @@ def context_codes(run: np.ndarray) -> np.ndarray:
     open_ = np.ones(len(code), bool)
     for back in range(1, DEPTH + 1):
         before = np.zeros(len(code), np.int64)
-        before[back - 1 :] = run[: len(code) - back + 1]
+        before[back - 1 :] = run[: max(0, len(code) - back + 1)]
         code |= np.where(open_, before, 0) << (8 * back)
         open_ &= (before != _END) & (before != 0)
     return code
