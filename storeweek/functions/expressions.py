@@ -18,8 +18,12 @@ from storeweek.schemas import OPEN_TS
 
 
 def lit_ts(ts: dt.datetime) -> Column:
-    """A wall-clock timestamp literal without zone (``timestamp_ntz``)."""
-    return F.lit(ts).cast("timestamp_ntz") if isinstance(ts, dt.datetime) else F.lit(ts)
+    """A wall-clock timestamp literal without zone (``timestamp_ntz``).
+
+    It goes through text, as a datetime literal would shift with the time zone
+    of the machine that builds the plan.
+    """
+    return F.lit(ts.replace(tzinfo=None).isoformat(" ")).cast("timestamp_ntz") if isinstance(ts, dt.datetime) else F.lit(ts)
 
 
 def lit_date(d: dt.date) -> Column:
@@ -97,18 +101,20 @@ def run_date(run_ts: dt.datetime) -> Column:
     return lit_date(run_ts.date())
 
 
-def run_bucket(loaded_at: Column | str, run_stamps: Sequence[dt.datetime]) -> Column:
-    """1-based index of the first build whose clock is at or after ``loaded_at``.
+def run_bucket(loaded_at: str, run_stamps: Sequence[dt.datetime]) -> Column:
+    """1-based index of the first build whose clock is at or after the column ``loaded_at``.
 
     NULL when the row was loaded after the last build.  ``run_stamps`` must be
-    sorted ascending; it is the list of builds, which is small and bounded by
-    the number of builds ever run, so it is inlined as a CASE expression.
+    sorted ascending.  The expression is a binary search, so a row takes a few
+    comparisons however many builds there were.
     """
-    col = F.col(loaded_at) if isinstance(loaded_at, str) else loaded_at
-    if not run_stamps:
-        return F.lit(None).cast("int")
-    expr = None
-    for i, ts in enumerate(run_stamps, start=1):
-        cond = col <= lit_ts(ts)
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    return expr.otherwise(F.lit(None)).cast("int")
+
+    def search(lo: int, hi: int) -> str:
+        if lo == hi:
+            return str(lo + 1) if lo < len(run_stamps) else "null"
+        mid = (lo + hi) // 2
+        at = run_stamps[mid].replace(tzinfo=None).isoformat(" ")
+        return f"if({loaded_at} <= timestamp_ntz'{at}', {search(lo, mid)}, {search(mid + 1, hi)})"
+
+    known = F.expr(f"if({loaded_at} is null, null, {search(0, len(run_stamps))})") if run_stamps else F.lit(None)
+    return known.cast("int")

@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 from storeweek import schemas as S
 from storeweek.functions import coalesce_open_end, date_key, run_stamp
 
-# A date dimension holds one row per business week, so it stays far below
-# this many rows; above it the enrichment falls back to a shuffle join.
-DIM_DATE_BROADCAST_ROWS = 1_000_000
-
 
 def majority_holiday(true_rows: F.Column, false_rows: F.Column) -> F.Column:
     """The flag held by most rows, a tie giving true; NULL when no row has a flag."""
@@ -67,15 +63,9 @@ def join_sales_features(sales: DataFrame, features: DataFrame) -> DataFrame:
     return sales.join(features.drop("is_holiday"), ["store_id", "sales_date"], "left")
 
 
-def join_date_key(sales: DataFrame, dim_date: DataFrame, dim_rows: int | None = None) -> DataFrame:
-    """Look up the surrogate date key by calendar date; NULL dates drop out.
-
-    ``dim_rows`` is the known size of ``dim_date``; the dimension is broadcast
-    only when that size is known and small.
-    """
+def join_date_key(sales: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Look up the surrogate date key by calendar date; NULL dates drop out."""
     d = dim_date.select(F.col("date_id"), F.col("store_date").alias("sales_date"))
-    if dim_rows is not None and dim_rows <= DIM_DATE_BROADCAST_ROWS:
-        d = F.broadcast(d)
     return sales.join(d, "sales_date", "inner")
 
 
@@ -83,7 +73,6 @@ def sales_enriched(
     latest_sales: DataFrame,
     latest_features: DataFrame,
     dim_date: DataFrame | None = None,
-    dim_rows: int | None = None,
 ) -> DataFrame:
     """Weekly sales joined with store-week conditions and the date key.
 
@@ -92,7 +81,7 @@ def sales_enriched(
     """
     j = join_sales_features(latest_sales, latest_features)
     if dim_date is not None:
-        j = join_date_key(j, dim_date, dim_rows)
+        j = join_date_key(j, dim_date)
     else:
         j = j.withColumn("date_id", date_key("sales_date"))
     return j.select(

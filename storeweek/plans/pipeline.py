@@ -44,10 +44,6 @@ BUILD_LOG = T.StructType(
     ]
 )
 
-# A business-week list is bounded by the calendar (52 per year); beyond this
-# many touched weeks a build rewrites through a join instead of a list.
-MAX_LISTED_WEEKS = 20_000
-
 
 class BuildFailed(RuntimeError):
     """A build stopped before publishing; the warehouse is unchanged."""
@@ -186,16 +182,11 @@ class Warehouse:
             table.create(changes)
             return
         weeks = changes.select("date_id").distinct()
-        n = weeks.count()
-        if n == 0:
+        ids = [r.date_id for r in weeks.collect()]  # at most 52 a year
+        if not ids:
             return
-        if n <= MAX_LISTED_WEEKS:
-            ids = [r.date_id for r in weeks.collect()]
-            part_target = target.where(F.col("date_id").isin(ids))
-            part_source = source.where(F.col("date_id").isin(ids))
-        else:
-            part_target = target.join(weeks, "date_id", "left_semi")
-            part_source = source.join(weeks, "date_id", "left_semi")
+        part_target = target.where(F.col("date_id").isin(ids))
+        part_source = source.where(F.col("date_id").isin(ids))
         if kind == "fact":
             new_part = scd.scd2_apply(part_target, part_source, run_ts, check_source=False)
         else:

@@ -38,10 +38,6 @@ from storeweek.functions import date_key, lit_date, lit_ts, run_bucket
 from storeweek.operators.latest import FEATURE_VALUE_COLS, latest_load_state
 from storeweek.plans.marts import majority_holiday
 
-# The build log holds one row per build (weekly); a longer log than this is
-# not a build log, and inlining it into expressions would be unreasonable.
-MAX_BUILDS = 100_000
-
 SKEY = ["store", "dept", "date"]
 
 
@@ -57,9 +53,6 @@ class Runs:
         q = build_runs.where(F.col("status") == "succeeded")
         if until is not None:
             q = q.where(F.col("run_ts") <= lit_ts(until))
-        n = q.count()
-        if n > MAX_BUILDS:
-            raise ValueError(f"build log has {n} succeeded builds, more than {MAX_BUILDS}")
         rows = q.select("run_id", "run_ts").orderBy("run_ts", "run_id").collect()
         return cls(tuple(int(r.run_id) for r in rows), tuple(r.run_ts for r in rows))
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,22 +39,15 @@ def build_session(master: str | None = None, app_name: str = "storeweek") -> Spa
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only a local session that
-    has none gets a fresh folder of its own, so a cluster job never writes to
-    a machine-local path.
+    It is the session's ``spark.checkpoint.dir``, which must be set: jobs never
+    write to a machine-local path of their own choice.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running warehouse jobs")
-    root = tempfile.mkdtemp(prefix="storeweek-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

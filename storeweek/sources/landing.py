@@ -68,7 +68,7 @@ QUARANTINE = T.StructType(
     ]
 )
 
-_QUOTED = r'"([^"]|"")*"'
+_QUOTED = '"[^"]*+"'
 
 
 def feed_of(path: Column) -> Column:
@@ -78,13 +78,18 @@ def feed_of(path: Column) -> Column:
 
 def field_count(line: Column) -> Column:
     """Number of comma-separated fields, commas inside double quotes excluded."""
-    return F.size(F.split(F.regexp_replace(line, _QUOTED, "q"), ",", -1))
+    plain = F.regexp_replace(F.replace(line, F.lit('""'), F.lit("")), _QUOTED, "q")
+    return F.length(plain) - F.length(F.replace(plain, F.lit(","), F.lit(""))) + 1
 
 
 def split_fields(line: Column, n: int) -> Column:
-    """The first ``n`` fields as text, quotes honoured; ``NA`` and empty become NULL."""
+    """The first ``n`` fields of a line as text, quotes honoured; ``NA`` and empty become NULL.
+
+    Much wider lines are cut first, as the CSV parser ends the job on them.
+    """
     schema = ", ".join(f"c{i} STRING" for i in range(1, n + 1))
-    return F.from_csv(line, schema, {"mode": "PERMISSIVE", "nullValue": "", "quote": '"', "escape": '"'})
+    narrow = F.when(field_count(line) <= 2 * n, line).otherwise(F.substring_index(line, ",", 2 * n))
+    return F.from_csv(narrow, schema, {"mode": "PERMISSIVE", "nullValue": "", "quote": '"', "escape": '"', "maxCharsPerColumn": "-1"})
 
 
 def _null_token(c: Column) -> Column:
