@@ -20,6 +20,8 @@ from storeweek.llm.frames import fresh, written
 HASH_BITS = 128
 #: Spare bits that one pass looks at beyond the depth that evenly spread bytes need.
 SPARE_BITS = 4
+#: A directory over so many bits has at most 65,536 entries and travels to the texts; a larger one is joined by shuffles.
+BROADCAST_BITS = 16
 
 
 def _bits(*values: Column) -> Column:
@@ -48,6 +50,8 @@ def assign_shards(docs: DataFrame, max_bytes: int, key: str = "doc_id", text: st
         too_large = nodes.where((F.length("prefix") == upto) & ~F.col("fits"))
         if deepest is not None:
             entries = directory(nodes, depth, deepest).select(F.col("entry").alias(cell), F.col("prefix").alias(prefix))
+            if deepest <= BROADCAST_BITS:
+                entries = F.broadcast(entries)
             out = out.withColumn(cell, F.substring(bits, 1, deepest)).join(entries, cell, "left")
             out = out.withColumn(found, F.coalesce(found, prefix)).drop(cell, prefix)
         if upto == HASH_BITS or too_large.isEmpty():
