@@ -140,10 +140,9 @@ class Warehouse:
         scd.assert_unique_keys(new_pairs, ["store_id", "dept_id"], "new dim_store rows")
         dim_date = self._checkpoint(scd.scd1_merge(self.dim_date.read(), new_dates, ["date_id"]))
         dim_store = self._checkpoint(scd.scd1_merge(self.dim_store.read(), new_pairs, ["store_id", "dept_id"]))
-        n_dates = dim_date.count()
 
         # Enriched source, read by both history steps.
-        source = self._checkpoint(marts.sales_enriched(ls, lf, dim_date, n_dates))
+        source = self._checkpoint(marts.sales_enriched(ls, lf, dim_date))
         scd.assert_unique_keys(source, S.KEY, "enriched source")
 
         fact_target = self.fact.read()
