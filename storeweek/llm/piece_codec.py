@@ -14,14 +14,16 @@ chunk is traced back on its own.
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import re
 from array import array
 from collections.abc import Iterator
-from itertools import chain, filterfalse
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,13 +63,42 @@ class PieceCodec:
         cut = [self.words(x.replace("▁", " ")) for x in texts]
         if len(self._known) > CACHED_WORDS:
             self._known.clear()
-        new = list(set(filterfalse(self._known.__contains__, chain.from_iterable(cut))))
+        flat = list(chain.from_iterable(cut))
+        found = list(map(self._known.get, flat))
+        missing = [i for i, x in enumerate(found) if x is None]
+        new = list({flat[i] for i in missing})
         for x, ids in zip(new, self.model.encode(new, num_threads=1), strict=True):
             self._known[x] = array("i", ids if x else [self.model.piece_to_id("▁")]).tobytes()  # a last space is a piece of its own
-        return [np.frombuffer(b"".join(map(self._known.__getitem__, x)), np.int32) for x in cut]
-
-    def decode(self, ids: list[list[int]]) -> list[str]:
-        return self.model.decode(ids, num_threads=1)
+        for i in missing:
+            found[i] = self._known[flat[i]]
+        ends = list(accumulate(map(len, cut), initial=0))
+        return [np.frombuffer(b"".join(found[lo:hi]), np.int32) for lo, hi in pairwise(ends)]
+
+    @functools.cached_property
+    def spellings(self) -> pa.Array:
+        """The bytes of each piece, then the same without a leading space; null for marks that aren't text."""
+        m, out = self.model, []
+        for i in range(m.get_piece_size()):
+            piece = m.id_to_piece(i)
+            out.append(None if m.is_control(i) or m.is_unknown(i) else bytes([int(piece[3:5], 16)]) if m.is_byte(i) else piece.replace("▁", " ").encode())
+        bare = [x[1:] if x and x[0] == 32 and not m.is_byte(i) else x for i, x in enumerate(out)]
+        return pa.array(out + bare, pa.binary())
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; of a null list, an empty text.
+
+        Pieces are looked up and joined as bytes.  Lists with marks, unknown ids
+        or bytes that form no character are left to the library.
+        """
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)])
+        flat, n = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64), self.model.get_piece_size()
+        if not flat.size or 0 <= flat.min() and flat.max() < n:
+            flat[ends[:-1][np.diff(ends) > 0]] += n
+            pieces = self.spellings.take(pa.array(flat))
+            if not pieces.null_count:
+                with contextlib.suppress(pa.ArrowInvalid):
+                    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces), b"").cast(pa.string())
+        return pa.array(self.model.decode([x or [] for x in ids.to_pylist()], num_threads=1), pa.string())
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text: the best-scored pair is joined until none is left."""
@@ -304,8 +335,7 @@ def decode_documents(encoded: DataFrame, model: str, text: str = "text") -> Data
         for batch in batches:
             for lo in range(0, batch.num_rows, 100):
                 some = batch.slice(lo, 100)
-                texts = codec(model).decode([x or [] for x in some.column("ids").to_pylist()])
-                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(texts, pa.string())], [*some.schema.names, text])
+                yield pa.RecordBatch.from_arrays([*some.columns, codec(model).decode(some.column("ids"))], [*some.schema.names, text])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids array<int>, {text} string")
