@@ -20,7 +20,7 @@ import struct
 import zlib
 from array import array
 from collections.abc import Iterator
-from itertools import chain, filterfalse
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -197,11 +197,16 @@ class TextEncoder:
             self._known.clear()
         cut = [x.split(" ") for x in texts]
         first = self._ids([x.pop(0) for x in cut])
-        self._learn(set(filterfalse(self._known.__contains__, chain.from_iterable(cut))))
+        flat = list(chain.from_iterable(cut))
+        found = list(map(self._known.get, flat))
+        missing = [i for i, x in enumerate(found) if x is None]
+        self._learn({flat[i] for i in missing})
+        for i in missing:
+            found[i] = self._known[flat[i]]
         out = []
-        for text, start, rest in zip(texts, first, cut, strict=True):
+        for text, start, (lo, hi) in zip(texts, first, pairwise(accumulate(map(len, cut), initial=0)), strict=True):
             try:
-                out.append(start + b"".join(map(self._known.__getitem__, rest)))
+                out.append(start + b"".join(found[lo:hi]))
             except TypeError:  # white space after a space: only cut where there is a single one
                 out.append(b"".join(self._ids(re.split(r"(?<=\S)(?= \S)", text))))
         return out
