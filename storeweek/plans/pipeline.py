@@ -23,6 +23,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,23 @@ BUILD_LOG = T.StructType(
 )
 
 
+LOAD_RECORD = T.StructType(
+    [
+        T.StructField("feed", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("loaded_at", T.TimestampNTZType()),
+        T.StructField("rows_loaded", T.LongType()),
+        T.StructField("rows_rejected", T.LongType()),
+    ]
+)
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back, which cuts its lineage."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class BuildFailed(RuntimeError):
     """A build stopped before publishing; the warehouse is unchanged."""
 
@@ -66,6 +84,7 @@ class Warehouse:
         self.fact = PartitionedTable(spark, f"{self.root}/marts/fact_sales", S.FACT_SALES)
         self.snapshot = PartitionedTable(spark, f"{self.root}/snapshots/sales_snapshot", S.SALES_SNAPSHOT)
         self.fact_v2 = VersionedTable(spark, f"{self.root}/marts/fact_sales_v2", S.FACT_SALES_V2, ["date_id"])
+        self.load_record = RawTable(spark, LOAD_RECORD, [], f"{self.root}/meta/load_record")
         self.build_log = RawTable(spark, BUILD_LOG, [], f"{self.root}/meta/build_log")
 
     # ---- state ------------------------------------------------------------
@@ -73,9 +92,30 @@ class Warehouse:
         return {name: t.read(exclude_load) for name, t in self.raw.items()}
 
     def loaded(self, exclude_load: str | None = None) -> DataFrame:
-        """(feed, path) of loaded files; ``exclude_load`` leaves out one load being redone."""
+        """(feed, path) of loaded files; ``exclude_load`` leaves out one load being redone.
+
+        Files without a good line have no raw rows; the load record knows them.
+        """
         frames = self.raw_frames(exclude_load)
-        return landing.loaded_paths({feed: frames[name] for feed, name in S.RAW_TABLE_OF_FEED.items()})
+        in_tables = landing.loaded_paths({feed: frames[name] for feed, name in S.RAW_TABLE_OF_FEED.items()})
+        return in_tables.unionByName(self.load_record.read(exclude_load).select("feed", "path")).distinct()
+
+    def loaded_files(self) -> DataFrame:
+        """One row per feed and file loaded so far.
+
+        Files that came with the base tables were never recorded; their rows are
+        counted, and how many lines were rejected is not known (NULL).
+        """
+        recorded = self.load_record.read()
+        parts = [
+            self.raw[name]
+            .read()
+            .groupBy(F.lit(feed).alias("feed"), F.col("_source_file").alias("path"))
+            .agg(F.min("_loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("rows_loaded"))
+            for feed, name in S.RAW_TABLE_OF_FEED.items()
+        ]
+        earlier = reduce(DataFrame.unionByName, parts).join(recorded, ["feed", "path"], "left_anti")
+        return earlier.withColumn("rows_rejected", F.lit(None).cast("bigint")).unionByName(recorded)
 
     def succeeded_runs(self) -> Runs:
         return Runs.from_build_runs(self.build_log.read())
@@ -84,26 +124,75 @@ class Warehouse:
         return f"{self.root}/_staging/{what}-{uuid.uuid4().hex[:12]}"
 
     # ---- ingestion --------------------------------------------------------
-    def ingest(self, landing_lines: DataFrame, landing_files: DataFrame, loaded_at: dt.datetime) -> dict[str, int]:
+    def ingest(
+        self,
+        landing_lines: DataFrame,
+        landing_files: DataFrame,
+        loaded_at: dt.datetime,
+        load_id: str | None = None,
+    ) -> None:
         """Append the good lines of every pending file; bad lines go to quarantine.
 
-        The pending rule skips files already in a raw table.  The load id is
+        The files are recorded last, once all their lines are stored.  The
+        pending rule skips files already loaded.  The load id is by default
         fixed by the load time and the pending set is computed without that
         load, so a rerun after a stop rewrites the same load with the same
         files: nothing is lost or doubled.
         """
-        load_id = "batch-" + loaded_at.strftime("%Y%m%dT%H%M%S")
+        load_id = load_id or "batch-" + loaded_at.strftime("%Y%m%dT%H%M%S")
         loaded = self._checkpoint(self.loaded(load_id))
-        counts = {}
-        bad_all = None
+        bad_all, files = [], []
         for feed, name in S.RAW_TABLE_OF_FEED.items():
             parsed = self._checkpoint(landing.parse_pending(landing_lines, landing_files, loaded, feed, loaded_at))
             self.raw[name].append(landing.good_rows(parsed, feed), load_id)
-            bad = landing.bad_rows(parsed, feed)
-            bad_all = bad if bad_all is None else bad_all.unionByName(bad)
-            counts[feed] = parsed.where(F.col("reason").isNull()).count()
-        self.quarantine.append(bad_all, load_id)
-        return counts
+            bad_all.append(landing.bad_rows(parsed, feed))
+            lines = parsed.groupBy("path").agg(
+                F.count_if(F.col("reason").isNull()).alias("good"), F.count_if(F.col("reason").isNotNull()).alias("bad")
+            )
+            pending = landing.pending_files(landing_files, loaded, feed).distinct()
+            files.append(
+                pending.join(lines, "path", "left").select(
+                    F.lit(feed).alias("feed"),
+                    "path",
+                    lit_ts(loaded_at).alias("loaded_at"),
+                    F.coalesce("good", F.lit(0)).alias("rows_loaded"),
+                    F.coalesce("bad", F.lit(0)).alias("rows_rejected"),
+                )
+            )
+        self.quarantine.append(reduce(DataFrame.unionByName, bad_all), load_id)
+        self.load_record.append(reduce(DataFrame.unionByName, files), load_id)
+
+    def ingest_twice(self, landing_lines: DataFrame, landing_files: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+        """Load the pending files, load again, and count per feed what each load added.
+
+        What the second load adds lies in a load folder of its own.
+        """
+        before = self._checkpoint(self._rows_per_feed({f: self.raw[n].read() for f, n in S.RAW_TABLE_OF_FEED.items()}))
+        out = before.withColumnRenamed("n", "rows_before")
+        for load_id in ("first_load", "second_load"):
+            self.ingest(landing_lines, landing_files, loaded_at, load_id)
+            if load_id == "first_load":
+                backlog = self._checkpoint(landing.ingest_backlog(self.spark, landing_files, self.loaded()))
+            rows = self._rows_per_feed({f: self.raw[n].read_load(load_id) for f, n in S.RAW_TABLE_OF_FEED.items()})
+            bad = self.quarantine.read_load(load_id).groupBy("feed").agg(F.count(F.lit(1)).alias(f"{load_id}_bad_lines"))
+            out = out.join(rows.withColumnRenamed("n", f"{load_id}_rows"), "feed").join(bad, "feed", "left")
+        out = out.join(backlog.select("feed", F.col("pending_files").alias("pending_after")), "feed")
+        return out.fillna(0).select(
+            "feed",
+            "rows_before",
+            "first_load_rows",
+            "second_load_rows",
+            "first_load_bad_lines",
+            "second_load_bad_lines",
+            "pending_after",
+        )
+
+    @staticmethod
+    def _rows_per_feed(tables: Mapping[str, DataFrame]) -> DataFrame:
+        return reduce(
+            DataFrame.unionByName,
+            [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(feed).alias("feed"), "n") for feed, df in tables.items()],
+        )
 
     def _checkpoint(self, df: DataFrame) -> DataFrame:
         """Cut lineage by writing ``df`` once to the scratch folder and reading it back.
@@ -111,9 +200,7 @@ class Warehouse:
         An eager ``DataFrame.checkpoint`` computes an unpersisted plan twice,
         once to count and once to save it.
         """
-        path = self._scratch("step")
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return stored(df, self._scratch("step"))
 
     # ---- build ------------------------------------------------------------
     def build(self, run_ts: dt.datetime, cutoff: dt.datetime | None = None, run_id: int | None = None) -> DataFrame:
@@ -252,6 +339,8 @@ def reload_next_batch(
     wh = Warehouse(spark, root, raw_paths)
     wh.backfill(Runs.from_build_runs(build_runs))
     wh.ingest(landing_lines, landing_files, loaded_at)
+    if not landing.ingest_backlog(spark, landing_files, wh.loaded()).where("pending_files > 0").isEmpty():
+        raise BuildFailed("landing files are still pending after the load")
     wh.build(run_ts, cutoff=run_ts)
     return wh
 

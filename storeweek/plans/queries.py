@@ -30,6 +30,10 @@ NEXT_LOAD_TS = dt.datetime(2024, 4, 29, 4, 0, 0)
 LOOKUP_STORE_ID = 1
 LOOKUP_DATE_ID = 20170106
 AS_OF_RUN_ID = 4
+# The build whose snapshot step is left out, a fault for the reconciliation to find.
+SKIPPED_SNAPSHOT_RUN_ID = 4
+# The correction whose versions are followed through a rebuild.
+CORRECTED_STORE, CORRECTED_WEEK, CORRECTION = 1, dt.date(2016, 2, 5), 500
 
 
 class Inputs:
@@ -73,8 +77,17 @@ class Inputs:
     def timeline(self) -> SourceTimeline:
         return SourceTimeline(self.raw_sales, self.raw_features, self.runs)
 
-    def timeline_until(self, n: int) -> SourceTimeline:
-        return SourceTimeline(self.raw_sales, self.raw_features, self.runs.prefix(n))
+    @cached_property
+    def shared_timeline(self) -> SourceTimeline:
+        """The timeline with its states written once, for queries that read them more than once."""
+        tl = SourceTimeline(self.raw_sales, self.raw_features, self.runs)
+        tl.states = pipeline.stored(tl.states, f"{new_work_dir(self.spark, 'states')}/states")
+        return tl
+
+    @cached_property
+    def sales_timeline(self) -> SourceTimeline:
+        """The timeline of sales alone, all that the dimensions need."""
+        return SourceTimeline(self.raw_sales, self.raw_features.where(F.lit(False)), self.runs)
 
     def history(self) -> DataFrame:
         return self.timeline.fact_history()
@@ -194,17 +207,33 @@ def key_lookup(spark, folder):
 
 
 def dim_date_merge(spark, folder):
-    return Inputs(spark, folder).timeline.dim_date_history()
+    return Inputs(spark, folder).sales_timeline.dim_date_history()
 
 
 def dim_store_merge(spark, folder):
     i = Inputs(spark, folder)
-    return i.timeline.dim_store_history(i.raw_stores)
+    return i.sales_timeline.dim_store_history(i.raw_stores)
+
+
+def dim_store_history(spark, folder):
+    i = Inputs(spark, folder)
+    return i.sales_timeline.dim_store_overwrites(i.raw_stores)
 
 
 def except_current_state(spark, folder):
+    tl = Inputs(spark, folder).shared_timeline
+    return quality.except_current_state(tl.fact_history(), marts.snapshot_to_fact(tl.snapshot_history()))
+
+
+def fact_reconciliation_by_run(spark, folder):
+    """Where the two facts disagree if the snapshot step of build ``SKIPPED_SNAPSHOT_RUN_ID`` never ran."""
     i = Inputs(spark, folder)
-    return quality.except_current_state(i.history(), marts.snapshot_to_fact(i.timeline.snapshot_history()))
+    skipped = [i.runs.index_of(SKIPPED_SNAPSHOT_RUN_ID)] if SKIPPED_SNAPSHOT_RUN_ID in i.runs.ids else []
+    return i.shared_timeline.disagreements(skipped)
+
+
+def sales_restatement_by_run(spark, folder):
+    return Inputs(spark, folder).timeline.sales_restatement()
 
 
 # ---- one incremental step for the last build -----------------------------
@@ -243,12 +272,20 @@ def snapshot_apply_run(spark, folder):
 # ---- reports --------------------------------------------------------------
 def sales_by_store_holiday(spark, folder):
     i = Inputs(spark, folder)
-    return reports.sales_by_store_holiday(scd.current_versions(i.history()), i.timeline.dim_date_history())
+    tl = i.shared_timeline
+    return reports.sales_by_store_holiday(scd.current_versions(tl.fact_history()), tl.dim_date_history())
 
 
 def sales_by_store_holiday_all_versions(spark, folder):
+    tl = Inputs(spark, folder).shared_timeline
+    return reports.sales_by_store_holiday(tl.fact_history(), tl.dim_date_history())
+
+
+def sales_by_store_type(spark, folder):
     i = Inputs(spark, folder)
-    return reports.sales_by_store_holiday(i.history(), i.timeline.dim_date_history())
+    tl = i.shared_timeline
+    current = scd.current_versions(tl.fact_history())
+    return reports.sales_by_store_type(current, tl.dim_store_history(i.raw_stores), tl.dim_date_history())
 
 
 def holiday_flag_conflicts(spark, folder):
@@ -285,8 +322,9 @@ def late_sales_rows(spark, folder):
 
 def fact_keys_missing_dim_store(spark, folder):
     i = Inputs(spark, folder)
+    tl = i.shared_timeline
     return reports.fact_keys_missing_dim_store(
-        scd.current_versions(i.history()), i.timeline.dim_store_history(i.raw_stores)
+        scd.current_versions(tl.fact_history()), tl.dim_store_history(i.raw_stores)
     )
 
 
@@ -301,7 +339,7 @@ def load_to_run_assignment(spark, folder):
 
 # ---- quality --------------------------------------------------------------
 def _warehouse_tables(i: Inputs) -> dict[str, DataFrame]:
-    tl = i.timeline
+    tl = i.shared_timeline
     return {
         "stg_stores": staging.stg_stores(i.raw_stores),
         "stg_sales": staging.stg_sales(i.raw_sales),
@@ -328,7 +366,7 @@ def check_not_null(spark, folder):
 def check_unique(spark, folder):
     i = Inputs(spark, folder)
     return quality.check_unique(staging.stg_stores(i.raw_stores), "stg_stores", "store_id").unionByName(
-        quality.check_unique(i.timeline.dim_date_history(), "dim_date", "date_id")
+        quality.check_unique(i.sales_timeline.dim_date_history(), "dim_date", "date_id")
     )
 
 
@@ -340,14 +378,15 @@ def check_unique_combination(spark, folder):
 
 def check_foreign_key(spark, folder):
     i = Inputs(spark, folder)
+    tl = i.shared_timeline
     return quality.check_foreign_key(
-        i.history(), i.timeline.dim_date_history(), "date_id", ["store_id", "dept_id", "date_id"]
+        tl.fact_history(), tl.dim_date_history(), "date_id", ["store_id", "dept_id", "date_id"]
     )
 
 
 def duplicate_key_count(spark, folder):
     i = Inputs(spark, folder)
-    tl = i.timeline
+    tl = i.shared_timeline
     parts = [
         quality.duplicate_key_count(i.raw_sales, "raw_sales", ["store", "dept", "date"]),
         quality.duplicate_key_count(i.raw_features, "raw_features", ["store", "date"]),
@@ -363,7 +402,7 @@ def duplicate_key_count(spark, folder):
 
 def table_row_counts(spark, folder):
     i = Inputs(spark, folder)
-    tl = i.timeline
+    tl = i.shared_timeline
     hist = tl.fact_history()
     snap = tl.snapshot_history()
     t = i.runs.stamps[-1]
@@ -395,7 +434,7 @@ def _count(df: DataFrame) -> DataFrame:
 
 def check_row_counts(spark, folder):
     i = Inputs(spark, folder)
-    tl = i.timeline
+    tl = i.shared_timeline
     t = i.runs.stamps[-1]
     enriched = marts.sales_enriched(latest.latest_sales(i.raw_sales, t), latest.latest_features(i.raw_features, t))
     hist = tl.fact_history()
@@ -423,6 +462,47 @@ def apply_corrections(spark, folder):
     return table.read()
 
 
+def correct_sales_and_rebuild(spark, folder):
+    """Correct one store's sales of one week, run one more build and show every version of them.
+
+    The corrected table is written as a new version before the build reads it.
+    Both facts take the build as one step each and find the changes themselves.
+    """
+    i = Inputs(spark, folder)
+    hit = (F.col("store") == CORRECTED_STORE) & (F.col("date") == F.lit(CORRECTED_WEEK))
+    amount = (F.col("weekly_sales") + CORRECTION).cast(S.RAW_SALES["weekly_sales"].dataType)
+    table = VersionedTable(i.spark, f"{new_work_dir(i.spark, 'corrected-sales')}/raw_sales", S.RAW_SALES)
+    table.write(scd.update_where(i.raw_sales, hit, {"weekly_sales": amount}))
+    sales = latest.latest_sales(table.read(), NEXT_BUILD_TS)
+    source = marts.sales_enriched(sales, latest.latest_features(i.raw_features, NEXT_BUILD_TS))
+    tl = i.shared_timeline
+    fact = scd.scd2_apply(tl.fact_history(), source, NEXT_BUILD_TS)
+    snapshot = scd.scd2_snapshot(tl.snapshot_history(), source, NEXT_BUILD_TS)
+    dates = scd.scd1_merge(tl.dim_date_history(), marts.dim_date_build(sales, NEXT_BUILD_TS), ["date_id"])
+    if not quality.check_foreign_key(fact, dates, "date_id", S.KEY).isEmpty():
+        raise pipeline.BuildFailed("the fact has weeks that the date dimension lacks")
+    versions = reports.versions_in_both(fact, marts.snapshot_to_fact(snapshot))
+    week = int(CORRECTED_WEEK.strftime("%Y%m%d"))
+    return versions.where((F.col("store_id") == CORRECTED_STORE) & (F.col("date_id") == week))
+
+
+def _landing_warehouse(i: Inputs, name: str) -> pipeline.Warehouse:
+    return pipeline.Warehouse(i.spark, new_work_dir(i.spark, name), i.raw_paths())
+
+
+def landing_load_record(spark, folder):
+    i = Inputs(spark, folder)
+    wh = _landing_warehouse(i, "load-record")
+    wh.ingest(i.table("landing_lines"), i.table("landing_files"), NEXT_LOAD_TS)
+    return wh.loaded_files()
+
+
+def ingest_rerun_idempotence(spark, folder):
+    i = Inputs(spark, folder)
+    wh = _landing_warehouse(i, "load-twice")
+    return wh.ingest_twice(i.table("landing_lines"), i.table("landing_files"), NEXT_LOAD_TS)
+
+
 def _ingest(spark, folder, feed):
     i = Inputs(spark, folder)
     return landing.ingest_feed(i.table("landing_lines"), i.table("landing_files"), i.loaded(), feed, NEXT_LOAD_TS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeweek import schemas as S
-from storeweek.functions import date_key
+from storeweek.functions import composite_key, date_key
 from storeweek.operators.latest import latest_load_state
 from storeweek.plans.timeline import Runs
 
@@ -28,6 +28,41 @@ def sales_by_store_holiday(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_store_type(current: DataFrame, dim_store: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Current weekly sales per store type and holiday flag, and the floor area behind them.
+
+    Rows whose store and department, or week, has no dimension row drop out.  A
+    store's size counts once in a group, however many weeks and departments it has.
+    """
+    matched = current.join(dim_store.select("store_id", "dept_id", "store_type", "store_size"), ["store_id", "dept_id"])
+    matched = matched.join(dim_date.select("date_id", "is_holiday"), "date_id")
+    per_store = matched.groupBy("store_type", "is_holiday", "store_id").agg(
+        F.max("store_size").alias("size"), F.sum("store_weekly_sales").alias("sales")
+    )
+    return per_store.groupBy("store_type", "is_holiday").agg(
+        F.count(F.lit(1)).alias("stores"),
+        F.sum("size").alias("total_size"),
+        F.sum("sales").cast("decimal(22,2)").alias("sum_sales"),
+    )
+
+
+def versions_in_both(fact: DataFrame, fact_v2: DataFrame) -> DataFrame:
+    """The versions that each fact holds, marked ``fact`` or ``v2``, with bounds as dates."""
+
+    def shaped(df: DataFrame, name: str) -> DataFrame:
+        return df.select(
+            F.lit(name).alias("fact"),
+            composite_key(S.KEY).alias("sale_key"),
+            *S.KEY,
+            "store_weekly_sales",
+            F.col("vrsn_start_date").cast("date").alias("vrsn_start_date"),
+            F.col("vrsn_end_date").cast("date").alias("vrsn_end_date"),
+            "insert_date",
+        )
+
+    return shaped(fact, "fact").unionByName(shaped(fact_v2, "v2"))
+
+
 def version_history(fact: DataFrame) -> DataFrame:
     """Every version numbered from the oldest within its key."""
     w = Window.partitionBy(*S.KEY).orderBy("vrsn_start_date", "insert_date")

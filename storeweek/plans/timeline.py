@@ -25,6 +25,7 @@ code; tests check that stepping them build by build gives the same tables.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -189,9 +190,80 @@ class SourceTimeline:
             F.coalesce(r.ts_of(F.col("next_b")), start_ts).alias("update_date"),
         )
 
+    def snapshot_stretches(self, skipped: Collection[int] = ()) -> DataFrame:
+        """Stretches of builds over which a present key kept the same measures.
+
+        The snapshot finds its changes here, apart from ``version_starts``, so
+        that a reconciliation of the two facts compares two computations.  Rows
+        of a key are numbered once overall and once among rows of equal
+        measures; the difference of the two numbers stays the same as long as
+        nothing else comes between.
+
+        ``skipped`` holds numbers (from 1) of builds whose snapshot step did not
+        run; the next build that ran sees what they would have seen.
+        """
+        in_order = Window.partitionBy(*SKEY).orderBy("b")
+        seen = self.states
+        if skipped:
+            ran, upcoming = [], None
+            for b in range(len(self.runs), 0, -1):
+                upcoming = upcoming if b in skipped else b
+                ran.append(upcoming)
+            latest = Window.partitionBy(*SKEY, "b").orderBy(F.desc("_at"))
+            seen = (
+                self.states.select("*", F.col("b").alias("_at"))
+                .withColumn("b", F.element_at(F.array(*[F.lit(b).cast("int") for b in reversed(ran)]), F.col("b")))
+                .where(F.col("b").isNotNull())
+                .withColumn("_nth", F.row_number().over(latest))
+                .where(F.col("_nth") == 1)
+            )
+        alike = Window.partitionBy(*SKEY, *S.MEASURES).orderBy("b")
+        numbered = seen.where("present").withColumn(
+            "_stretch", F.row_number().over(in_order) - F.row_number().over(alike)
+        )
+        stretches = numbered.groupBy(*SKEY, *S.MEASURES, "_stretch").agg(F.min("b").alias("b"))
+        return stretches.select(*SKEY, "b", *S.MEASURES, F.lead("b").over(in_order).alias("next_b"))
+
+    def disagreements(self, skipped: Collection[int] = ()) -> DataFrame:
+        """Per build, the open rows that only one of the two facts holds after it.
+
+        Each open row counts +1 for the fact and -1 for the snapshot from its
+        first build on, and the reverse from the build that closed it.  Where
+        the running sum is not zero, one side lacks the row.  Only those
+        stretches are spread over their builds, so agreement costs no rows.
+        """
+
+        def steps(versions: DataFrame, sign: int) -> DataFrame:
+            ends = F.array(
+                F.struct(F.col("b").alias("k"), F.lit(sign).alias("d")),
+                F.struct(F.col("next_b").alias("k"), F.lit(-sign).alias("d")),
+            )
+            return versions.select(*SKEY, *S.MEASURES, F.inline(ends)).where(F.col("k").isNotNull())
+
+        row = [*SKEY, *S.MEASURES]
+        both = steps(self.version_starts(), 1).unionByName(steps(self.snapshot_stretches(skipped), -1))
+        w = Window.partitionBy(*row).orderBy("k")
+        lasting = (
+            both.groupBy(*row, "k")
+            .agg(F.sum("d").alias("d"))
+            .select(*row, "k", F.sum("d").over(w).alias("d"), F.lead("k").over(w).alias("_end"))
+            .where(F.col("d") != 0)
+        )
+        last = F.coalesce(F.col("_end") - 1, F.lit(len(self.runs)))
+        per_run = lasting.select(*row, "d", F.explode(F.sequence(F.col("k"), last)).alias("b"))
+        return per_run.join(self.runs.table(self.spark), "b").select(
+            "run_id",
+            "run_ts",
+            F.when(F.col("d") > 0, "fact_minus_v2").otherwise("v2_minus_fact").alias("direction"),
+            F.col("store").alias("store_id"),
+            F.col("dept").alias("dept_id"),
+            date_key("date").alias("date_id"),
+            *S.MEASURES,
+        )
+
     def snapshot_history(self) -> DataFrame:
         """Every row of the check-strategy snapshot after the last build."""
-        st = self.version_starts()
+        st = self.snapshot_stretches()
         r = self.runs
         return st.select(
             F.col("store").alias("store_id"),
@@ -243,6 +315,45 @@ class SourceTimeline:
             (F.col("versions") - F.col("open_rows")).cast("bigint").alias("closed_rows"),
         )
 
+    def sales_restatement(self) -> DataFrame:
+        """Per build and store, how newly reported and corrected sales moved the reported total."""
+        wk = Window.partitionBy(*SKEY).orderBy("b")
+        amount = F.coalesce("store_weekly_sales", F.lit(0))
+        moved = self.version_starts().select(
+            "store",
+            "b",
+            "first",
+            amount.alias("now"),
+            F.lag(amount).over(wk).alias("before"),
+            (~F.col("store_weekly_sales").eqNullSafe(F.lag("store_weekly_sales").over(wk))).alias("differs"),
+        )
+        per_build = moved.groupBy("store", "b").agg(
+            F.sum(F.when(F.col("first"), F.col("now")).otherwise(0)).alias("new"),
+            F.sum(F.when(~F.col("first"), F.col("now") - F.col("before")).otherwise(0)).alias("corrected"),
+            F.count_if(~F.col("first") & F.col("differs")).alias("keys"),
+        )
+        ws = Window.partitionBy("store").orderBy("b")
+        total = F.sum(F.col("new") + F.col("corrected")).over(ws.rowsBetween(Window.unboundedPreceding, 0))
+        until = F.coalesce(F.lead("b").over(ws) - 1, F.lit(len(self.runs)))
+        # A build that changed nothing in a store repeats the total of the one before.
+        spread = per_build.select("*", total.alias("closing"), until.alias("until")).select(
+            "*", F.explode(F.sequence("b", "until")).alias("k")
+        )
+        here = F.col("k") == F.col("b")
+        money = "decimal(22,2)"
+        new, corrected = (F.when(here, F.col(c)).otherwise(0).cast(money) for c in ("new", "corrected"))
+        runs = self.runs.table(self.spark).withColumnRenamed("b", "k")
+        return spread.join(runs, "k").select(
+            "run_id",
+            "run_ts",
+            F.col("store").alias("store_id"),
+            (F.col("closing") - new - corrected).cast(money).alias("opening_sales"),
+            new.alias("new_sales"),
+            corrected.alias("corrected_sales"),
+            F.col("closing").cast(money).alias("closing_sales"),
+            F.when(here, F.col("keys")).otherwise(0).cast("bigint").alias("corrected_keys"),
+        )
+
     # ---- replayed dimensions ---------------------------------------------
     def _segments(self, group_cols: list[str], extra: dict[str, Column]) -> DataFrame:
         """Difference counts of present keys per group and build, as running segments.
@@ -291,8 +402,8 @@ class SourceTimeline:
             r.ts_of(F.col("_l.last_k")).alias("update_date"),
         )
 
-    def dim_store_history(self, raw_stores: DataFrame) -> DataFrame:
-        """The store dimension after upserting every build's new rows."""
+    def _store_stretches(self, raw_stores: DataFrame) -> DataFrame:
+        """Builds ``o0`` up to before ``o1`` whose source had a store and department with this type and size."""
         n = len(self.runs)
         pairs = self._segments(["store", "dept"], {"_n": F.lit(1)}).where(F.col("_n") > 0)
         pairs = pairs.select("store", "dept", F.col("k").alias("p0"), F.coalesce("k_end", F.lit(n + 1)).alias("p1"))
@@ -306,7 +417,7 @@ class SourceTimeline:
             "type",
             "size",
         ).where("agree")
-        ov = pairs.join(stores, "store").select(
+        return pairs.join(stores, "store").select(
             "store",
             "dept",
             F.greatest("p0", "s0").alias("o0"),
@@ -314,7 +425,32 @@ class SourceTimeline:
             "type",
             "size",
         ).where(F.col("o0") < F.col("o1"))
-        agg = ov.groupBy("store", "dept").agg(
+
+    def dim_store_overwrites(self, raw_stores: DataFrame) -> DataFrame:
+        """Every change of a store dimension row's type or size, with the build that made it."""
+        w = Window.partitionBy("store", "dept").orderBy("o0")
+        rows = self._store_stretches(raw_stores).select(
+            "*",
+            F.lag("o0").over(w).alias("_before"),
+            F.lag("type").over(w).alias("old_type"),
+            F.lag("size").over(w).alias("old_size"),
+        )
+        same = F.col("type").eqNullSafe(F.col("old_type")) & F.col("size").eqNullSafe(F.col("old_size"))
+        changed = rows.where(F.col("_before").isNotNull() & ~same)
+        return changed.join(self.runs.table(self.spark), F.col("o0") == F.col("b")).select(
+            "run_id",
+            "run_ts",
+            F.col("store").alias("store_id"),
+            F.col("dept").alias("dept_id"),
+            F.col("old_type").alias("old_store_type"),
+            F.col("type").alias("new_store_type"),
+            F.col("old_size").alias("old_store_size"),
+            F.col("size").alias("new_store_size"),
+        )
+
+    def dim_store_history(self, raw_stores: DataFrame) -> DataFrame:
+        """The store dimension after upserting every build's new rows."""
+        agg = self._store_stretches(raw_stores).groupBy("store", "dept").agg(
             F.min("o0").alias("first_k"),
             F.max(F.struct((F.col("o1") - 1).alias("last_k"), "type", "size")).alias("_l"),
         )

@@ -67,8 +67,9 @@ class RawTable:
     """An append-only raw table: the given base files plus appended loads.
 
     Every append is one ``load=<id>`` folder written by one job, so a load is
-    published whole or not at all, and rewriting the same load id (a retried
-    stream batch) replaces it instead of doubling it.
+    published whole or not at all: readers pass over a load that did not finish.
+    Rewriting the same load id (a retried stream batch) replaces it instead of
+    doubling it.
     """
 
     def __init__(self, spark: SparkSession, schema: T.StructType, base_paths: Sequence[str], append_dir: str | None):
@@ -79,12 +80,15 @@ class RawTable:
         self.cols = [f.name for f in schema.fields]
 
     def _appended(self, exclude_load: str | None = None) -> DataFrame | None:
-        if not self.append_dir or not any(n.startswith("load=") for n in fs.list_dirs(self.spark, self.append_dir)):
+        if not self.append_dir:
             return None
-        df = self.spark.read.schema(self.schema).parquet(self.append_dir)
-        if exclude_load is not None:
-            df = df.where(F.col("load") != exclude_load)
-        return df.select(*self.cols)
+        loads = [n for n in fs.list_dirs(self.spark, self.append_dir) if n.startswith("load=") and n != f"load={exclude_load}"]
+        finished = [p for p in (f"{self.append_dir}/{n}" for n in loads) if fs.exists(self.spark, f"{p}/_SUCCESS")]
+        return self.spark.read.schema(self.schema).parquet(*finished).select(*self.cols) if finished else None
+
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows that one finished load added."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.append_dir}/load={load_id}").select(*self.cols)
 
     def read(self, exclude_load: str | None = None) -> DataFrame:
         parts = []
