@@ -33,7 +33,7 @@ from storeweek.llm.frames import slices, written
 CHUNK = 16384
 #: No piece is longer.
 REACH = 16
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 SLICE = 1 << 20
 
 State = tuple[int, int]
