@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("head script style template noscript title iframe object video audio canvas svg math datalist".split())
+#: What may stand in a head; anything else ends it, as authors may leave out its end tag.
+IN_HEAD = frozenset("base link meta title noscript noframes style script template".split())
 #: Blocks, with the empty lines that their margins leave around them.
 BLOCKS = dict.fromkeys("html body div section article nav aside header footer main form fieldset address figure figcaption details summary dt dd li tr caption center option legend".split(), 0)
 BLOCKS |= dict.fromkeys("p h1 h2 h3 h4 h5 h6 ul ol menu dl blockquote pre table hr".split(), 1)
@@ -112,6 +114,8 @@ class PageRenderer(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def handle_data(self, data: str) -> None:
+        if self.stack[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self._close()
         top = self.stack[-1]
         if top.shown and not (top.rows is not None and not data.strip()):
             top.box.write(data, top.exact)
@@ -120,6 +124,8 @@ class PageRenderer(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_starttag(self, tag: str, attrs) -> None:
+        if self.stack[-1].tag == "head" and tag not in IN_HEAD:
+            self._close()
         if tag in BLOCKS and tag != "html" and tag != "body":
             self._imply(*CLOSES.get(tag, (set(), set())))
             if tag != "option" and self._open("p", WALLS):

@@ -89,6 +89,11 @@ def test_pages_are_laid_out_as_seen():
     assert page_text.render(html) == "Head line\n\nOne\ntwo\n\nNext & last\n\n- a\n- b\n  3. x\n\nName    N\nlonger  1\n\n a\n  b"
 
 
+def test_a_head_without_an_end_tag_hides_no_text():
+    for page in ("<head><title>t</title><p>text", "<html><head><meta charset=utf-8>\n<title>t</title>\ntext", "<head><script>no()</script><img alt=text>", "<head><noscript><img alt=no></noscript><div>text</div>"):
+        assert page_text.render(page) == "text"
+
+
 def test_odd_pages(spark):
     pages = {1: None, 2: "", 3: "<", 4: "<![if x]>a", 5: "<ul>" * 3000 + "deep", 6: "<td>a<td>b", 7: "</p></table>x"}
     got = dict(page_text.page_texts(spark.createDataFrame(list(pages.items()), "page_id long, html string")).collect())
