@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("head script style template noscript title iframe object video audio canvas svg math datalist".split())
+HIDDEN = frozenset("head script style template noscript title iframe object video audio canvas datalist annotation annotation-xml mphantom".split())
+#: Parts of a drawing that aren't shown where they stand.
+UNDRAWN = frozenset("defs symbol clippath mask pattern marker desc metadata".split())
 #: What may stand in a head; anything else ends it, as authors may leave out its end tag.
 IN_HEAD = frozenset("base link meta title noscript noframes style script template".split())
 #: Blocks, with the empty lines that their margins leave around them.
@@ -36,7 +38,7 @@ CLOSES = {
     **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"})),
 }
 #: Elements that an end tag or an implied end doesn't reach across.
-WALLS = frozenset(("table", "td", "th", "caption"))
+WALLS = frozenset(("table", "td", "th", "caption", "foreignobject"))
 #: Deeper elements are read as part of the element at this depth, as browsers do.
 MAX_DEPTH = 512
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
@@ -100,6 +102,9 @@ class Element:
     items: int | None = None
     rows: list[list[tuple[list[str], int]]] | None = None
     span: int = 1
+    #: Nothing around it hides it; of a drawing, only text elements show their text.
+    seen: bool = True
+    drawing: bool = False
 
 
 class PageRenderer(HTMLParser):
@@ -121,7 +126,11 @@ class PageRenderer(HTMLParser):
             top.box.write(data, top.exact)
 
     def handle_startendtag(self, tag: str, attrs) -> None:
+        above = self.stack[-1]
         self.handle_starttag(tag, attrs)
+        new = self.stack[-1]
+        if new is not above and tag not in VOID and (above.drawing or new.drawing or self._open("math", WALLS)):
+            self._close()
 
     def handle_starttag(self, tag: str, attrs) -> None:
         if self.stack[-1].tag == "head" and tag not in IN_HEAD:
@@ -136,7 +145,11 @@ class PageRenderer(HTMLParser):
             self._close_to("head")
         given = dict(attrs)
         above = self.stack[-1]
-        shown = above.shown and tag not in HIDDEN and "hidden" not in given and not _UNSEEN.search(given.get("style") or "") and not (tag == "dialog" and "open" not in given)
+        seen = above.seen and tag not in HIDDEN and "hidden" not in given and not _UNSEEN.search(given.get("style") or "") and not (tag == "dialog" and "open" not in given)
+        if above.drawing:
+            seen = seen and tag not in UNDRAWN and given.get("display") != "none" and given.get("visibility") not in ("hidden", "collapse")
+        drawing = tag == "svg" or above.drawing and tag != "foreignobject"
+        shown = seen and (not drawing or above.drawing and (above.shown or tag == "text"))
         if tag in VOID:
             if shown and tag == "br":
                 above.box.wrap()
@@ -147,7 +160,9 @@ class PageRenderer(HTMLParser):
             return
         if len(self.stack) >= MAX_DEPTH:
             return
-        new = Element(tag, shown, above.exact or tag in ("pre", "textarea"), above.box)
+        new = Element(tag, shown, above.exact or tag in ("pre", "textarea"), above.box, seen=seen, drawing=drawing)
+        if shown and above.drawing and not above.shown:
+            above.box.block(0)
         if shown and tag in BLOCKS:
             above.box.block(BLOCKS[tag] if not (tag in ("ul", "ol") and self._open("li", WALLS)) else 0)
         if tag in ("ul", "menu", "ol"):
@@ -201,6 +216,8 @@ class PageRenderer(HTMLParser):
         above = self.stack[-1]
         if not old.shown:
             return old.tag
+        if above.drawing and not above.shown:
+            old.box.block(0)
         if old.tag in ("td", "th"):
             table = self._table()
             if table is None:

@@ -94,6 +94,15 @@ def test_a_head_without_an_end_tag_hides_no_text():
         assert page_text.render(page) == "text"
 
 
+def test_formulas_and_labels_of_drawings_are_text():
+    formula = "<p>So <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>no</annotation></semantics></math> holds"
+    assert page_text.render(formula) == "So x=2 holds"
+    drawing = """<p>Sales<svg><title>no</title><defs><text>no</text></defs><desc/>no<rect/><g><text x=1>in <tspan>May</tspan><title>no</title></text></g>
+    <text display=none>no</text><text>in June</text><foreignObject><div>all</div></foreignObject></svg>rose"""
+    assert page_text.render(drawing) == "Sales\nin May\nin June\nall\nrose"
+    assert page_text.render("<div hidden><svg><text>no</text></svg><math><mi>no</mi></math></div>") == ""
+
+
 def test_odd_pages(spark):
     pages = {1: None, 2: "", 3: "<", 4: "<![if x]>a", 5: "<ul>" * 3000 + "deep", 6: "<td>a<td>b", 7: "</p></table>x"}
     got = dict(page_text.page_texts(spark.createDataFrame(list(pages.items()), "page_id long, html string")).collect())
