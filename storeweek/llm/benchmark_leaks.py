@@ -27,7 +27,7 @@ LENGTHS = (64, 48, 32, 24)
 #: One edit is allowed for so many characters of a window.
 EDIT_EVERY = 12
 #: Characters of benchmark text that one pass over the corpus looks for.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 2_000_000
 SLICE = 1 << 20
 _GAP = 0
 
@@ -106,7 +106,11 @@ def aligned(window: str, text: str, most: int) -> tuple[int, int, int] | None:
 
 
 class LeakFinder:
-    """Windows of benchmark items, indexed by q-gram."""
+    """Windows of benchmark items, indexed by q-gram.
+
+    They start so close together that a passage as long as a window, from
+    anywhere in an item, is within the allowed edits of one of them.
+    """
 
     def __init__(self, items: list[tuple[int, np.ndarray]]):
         self.windows: list[tuple[int, str]] = []
@@ -115,11 +119,11 @@ class LeakFinder:
             length = next((x for x in LENGTHS if x <= len(codes)), None)
             if length is None:
                 continue
-            for at in sorted({*range(0, len(codes) - length + 1, length // 2), len(codes) - length}):
+            for at in sorted({*range(0, len(codes) - length + 1, 2 * edits(length) + 1), len(codes) - length}):
                 h = gram_hashes(codes[at : at + length])
                 grams.append(h)
-                where.append(np.full(len(h), len(self.windows)))
-                offset.append(np.arange(len(h)))
+                where.append(np.full(len(h), len(self.windows), np.int32))
+                offset.append(np.arange(len(h), dtype=np.int16))
                 self.windows.append((item, string(codes[at : at + length])))
         self.lengths = sorted({len(w) for _, w in self.windows})
         if not grams:
@@ -178,8 +182,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row per document and item found: ``doc_id``, ``item_id``, ``start`` and
     ``end`` (characters of the whole text that the matches span) and ``edits``
-    (of the closest match).  A passage counts from 64 letters and digits on, or
-    as a whole item from 24 on; shorter items can't be told from chance.  Texts
+    (of the closest match).  A passage counts from 64 letters and digits on (from
+    74 on with up to five edits in it), or as a whole item from 24 on; shorter
+    items can't be told from chance.  Texts
     and items may be null or empty and then match nothing; equal rows are found
     alike.  A benchmark of any size is searched for in blocks.
     """

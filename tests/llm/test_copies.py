@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
+import numpy as np
 from made_text import prose
 from pyspark.sql import functions as F
 
@@ -87,6 +88,19 @@ def test_leaks_are_found_in_spite_of_edits(spark, docs_of, odd):
     assert benchmark_leaks.find_leaks(odd, benchmark.limit(0)).count() == 0
 
 
+def test_quotes_are_found_from_every_offset():
+    item, around = (benchmark_leaks.letters(prose(x, 40))[0] for x in (1000, 7))
+    finder = benchmark_leaks.LeakFinder([(1, item)])
+    assert not finder.find(around)
+    for length in (64, 80):
+        for at in range(len(item) - length + 1):
+            assert finder.find(np.concatenate([around[:90], item[at : at + length], around[90:]])), (length, at)
+    for at in range(len(item) - 74 + 1):
+        quote = item[at : at + 74].copy()
+        quote[[6, 21, 37, 52, 67]] = ord("x")
+        assert finder.find(np.concatenate([around[:90], quote, around[90:]])), at
+
+
 def test_shards_keep_to_their_limit(spark, docs_of, tmp_path):
     rows = [(i, prose(i, 20)) for i in range(300)] + [(7, "same text " * 5)] * 200 + [(999, prose(3, 900)), (None, None)]
     docs = docs_of(rows)
