@@ -1,10 +1,12 @@
 """A language model of variable-length contexts, and texts scored with it.
 
-The model is a probabilistic suffix tree over bytes.  A context of up to five
-bytes becomes a state if the corpus holds it often enough and if what follows
-it diverges from what follows its own suffix.  Each state's next-byte
-distribution is smoothed with its suffix's.  A text is scored by stepping from
-longest suffix state to longest suffix state.
+The model is a probabilistic suffix tree over bytes.  A context of up to seven
+bytes becomes a state if what follows it diverges enough from what follows its
+own suffix, however small its share of the corpus is.  Each state's next-byte
+distribution is smoothed with its suffix's.  Each byte of a text is scored by
+the longest state before it.  The tree grows with the corpus: branches are
+grown apart from each other, and only the chances of frequent byte runs travel
+with the tasks; all others are looked up by shuffles.
 
 Spelling alone undervalues words that the corpus has often, so a word's
 probability is the mean of what the tree gives its bytes and what a unigram
@@ -22,7 +24,6 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,17 +32,24 @@ from pyspark.sql import functions as F
 
 from storeweek.llm.frames import slices, written
 
-DEPTH = 5
-#: A context must make up this share of all positions: at most 1 / MIN_SHARE states a depth.
-MIN_SHARE = 1e-4
+#: With the byte that follows, a context fills a 64-bit number.
+DEPTH = 7
+#: Contexts of this depth are few at any size; below each, a branch is grown by itself.
+TOP = 2
 #: Gain in log-likelihood (nats) that a context must bring over its suffix.
 MIN_GAIN = 30.0
 #: Weight of the suffix's distribution, in occurrences.
 SMOOTHING = 20.0
 #: Words with at least this share of the training tokens are looked up in the tasks.
 FREQUENT = 2e-6
+#: Byte runs with at least this share of all positions are looked up in the tasks.
+FREQUENT_RUNS = 5e-7
+#: Runs whose branches are grown at once.
+GROWN = 1 << 19
+#: Counts that are sent at once.
+SENT = 1 << 17
 #: Characters that are worked on at once.
-SLICE = 1 << 21
+SLICE = 1 << 20
 _END, _SPACE = 10, 32
 _ODD = 0x9E3779B97F4A7C15
 
@@ -78,7 +86,7 @@ def word_hashes(run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def context_codes(run: np.ndarray) -> np.ndarray:
-    """For each position but the first: up to five bytes before it, and it, as one number.
+    """For each position but the first: up to seven bytes before it, and it, as one number.
 
     No context reaches back beyond the end symbol before its text.
     """
@@ -98,109 +106,122 @@ def _gather(kept: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return found, np.bincount(at, n, len(found)).astype(np.int64)
 
 
-def corpus_counts(training: DataFrame) -> DataFrame:
-    """How often each word (kind 0) and each context with its next byte (kind 1) occurs."""
+def corpus_counts(docs: DataFrame) -> DataFrame:
+    """How often each word (kind 0) and each context with its next byte (kind 1) occurs: ``n`` times in training, ``uses`` in all."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: dict[int, list] = {0: [], 1: []}
+        kept: dict[tuple[int, bool], list] = {(kind, held_out): [] for kind in (0, 1) for held_out in (False, True)}
         held = 0
 
         def out() -> Iterator[pa.RecordBatch]:
-            for kind, parts in kept.items():
+            for (kind, held_out), parts in kept.items():
                 if parts:
                     keys, n = _gather(parts)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys), pa.array(n)], ["kind", "key", "n"])
                     parts.clear()
+                    for lo in range(0, len(keys), SENT):
+                        some, uses = keys[lo : lo + SENT], n[lo : lo + SENT]
+                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), kind, np.int32)), pa.array(some), pa.array(uses * (not held_out)), pa.array(uses)], ["kind", "key", "n", "uses"])
 
         for batch in batches:
-            texts = [x or "" for x in batch.column(0).to_pylist()]
-            for lo, hi in slices(texts, SLICE):
-                run = symbols(texts[lo:hi])
-                for kind, keys in ((0, word_hashes(run)[0]), (1, context_codes(run))):
-                    kept[kind].append(np.unique(keys, return_counts=True))
-                held += len(run)
-                if held > 12 * SLICE:
-                    yield from out()
-                    held = 0
+            rows = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True))
+            for held_out in (False, True):
+                texts = [x or "" for x, y in rows if y == held_out]
+                for lo, hi in slices(texts, SLICE):
+                    run = symbols(texts[lo:hi])
+                    for kind, keys in ((0, word_hashes(run)[0]), (1, context_codes(run))):
+                        kept[kind, held_out].append(np.unique(keys, return_counts=True))
+                        held += len(kept[kind, held_out][-1][0])
+                    if held > 2 * SLICE:
+                        yield from out()
+                        held = 0
         yield from out()
 
-    found = training.select("text").mapInArrow(count, "kind int, key bigint, n bigint")
-    return found.groupBy("kind", "key").agg(F.sum("n").alias("n"))
-
-
-@dataclass
-class SuffixTree:
-    """States of the tree with their transitions and log10 probabilities by next byte."""
-
-    step: np.ndarray
-    logp: np.ndarray
-
-    @staticmethod
-    def grow(depth: np.ndarray, context: np.ndarray, follower: np.ndarray, n: np.ndarray) -> SuffixTree:
-        """From counts of each candidate context with each next byte; depth 0 is the root."""
-        rows: dict[tuple[int, int], np.ndarray] = {(0, 0): np.zeros(256)}
-        for d, c, f, k in zip(depth.tolist(), context.tolist(), follower.tolist(), n.tolist(), strict=True):
-            rows.setdefault((d, c), np.zeros(256))[f] += k
-
-        def suffix(d: int, c: int) -> tuple[int, int]:
-            return d - 1, c & ((1 << 8 * (d - 1)) - 1)
-
-        root = rows[0, 0]
-        chance = {(0, 0): (root + 1) / (root.sum() + 256)}
-        kept = {(0, 0)}
-        for key in sorted(rows)[1:]:
-            own, above = rows[key], chance[suffix(*key)]
-            chance[key] = (own + SMOOTHING * above) / (own.sum() + SMOOTHING)
-            if (own * np.log(chance[key] / above)).sum() >= MIN_GAIN:
-                kept.add(key)
-        for d in range(DEPTH, 0, -1):  # stepping needs every part of a state to be a state
-            for key in [x for x in kept if x[0] == d]:
-                kept |= {suffix(*key), (d - 1, key[1] >> 8)}
-        states = sorted(kept)
-        number = {x: i for i, x in enumerate(states)}
-        step = np.zeros((len(states), 256), np.int32)
-        for i, (d, c) in enumerate(states):
-            if d:
-                step[i] = step[number[suffix(d, c)]]
-            for b in range(256) if d < DEPTH else ():
-                if (d + 1, c << 8 | b) in number:
-                    step[i, b] = number[d + 1, c << 8 | b]
-        return SuffixTree(step, np.log10([chance[x] for x in states]).astype(np.float32))
-
-    def score(self, run: np.ndarray) -> np.ndarray:
-        """The log10 probability of each symbol of ``run`` but the first.
-
-        Five symbols of lead bring any start to the right state, so the run is
-        cut into many stretches that step side by side.
-        """
-        total = len(run) - 1
-        length = max(64, min(1024, total // 4096))
-        count = -(-total // length)
-        padded = np.full(DEPTH + 1 + count * length, _END, np.uint8)
-        padded[DEPTH : DEPTH + len(run)] = run
-        lanes = np.lib.stride_tricks.as_strided(padded, (count, length + DEPTH + 1), (length, 1))
-        lanes = np.ascontiguousarray(lanes.T)
-        state, out = np.zeros(count, np.int32), np.empty((length, count), np.float32)
-        step, logp = self.step.ravel(), self.logp.ravel()
-        for t in range(length + DEPTH + 1):
-            at = state * 256 + lanes[t]
-            if t > DEPTH:
-                out[t - DEPTH - 1] = logp[at]
-            state = step[at]
-        return out.T.ravel()[:total]
-
-
-def grow_tree(counts: DataFrame) -> SuffixTree:
-    """The tree from :func:`corpus_counts`; only contexts of enough weight reach the driver."""
-    codes = counts.where("kind = 1")
-    total = codes.agg(F.sum("n")).first()[0] or 0
-    found = codes.select(F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth"), "key", "n")
-    found = found.select("depth", F.expr("shiftright(key, 8) & (shiftleft(1L, 8 * depth) - 1)").alias("context"), F.expr("cast(key & 255 as int)").alias("follower"), "n")
-    found = found.where("depth = 0 or shiftright(context, 8 * (depth - 1)) > 0")
-    found = found.groupBy("depth", "context", "follower").agg(F.sum("n").alias("n"))
-    heavy = found.groupBy("depth", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= MIN_SHARE * total).drop("all")
-    rows = found.join(heavy, ["depth", "context"]).toArrow()
-    return SuffixTree.grow(*(rows.column(c).to_numpy() for c in ("depth", "context", "follower", "n")))
+    found = docs.select("text", "held_out").mapInArrow(count, "kind int, key bigint, n bigint, uses bigint")
+    return found.groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+
+
+def grow(codes: np.ndarray, n: np.ndarray, chance: np.ndarray, best: np.ndarray, depths: range) -> tuple[np.ndarray, np.ndarray]:
+    """Carry the chances of the last bytes of ``codes`` on through contexts of ``depths``.
+
+    ``chance`` is what the context above gives, ``best`` what the longest state
+    so far gives.  All codes that share a context of these depths must be there.
+    """
+    codes = codes.view(np.uint64)
+    for d in depths:
+        runs, first, at = np.unique(codes & np.uint64((1 << 8 * (d + 1)) - 1), return_index=True, return_inverse=True)
+        own, above = np.bincount(at, n, len(runs)), chance[first]
+        _, context = np.unique(runs >> np.uint64(8), return_inverse=True)
+        new = (own + SMOOTHING * above) / (np.bincount(context, own)[context] + SMOOTHING)
+        state = np.bincount(context, own * np.log(new / above))[context] >= MIN_GAIN
+        reaches = runs >> np.uint64(8 * d) > 0  # others begin at the start of a text
+        chance = np.where(reaches[at], new[at], chance)
+        best = np.where((reaches & state)[at], new[at], best)
+    return chance, best
+
+
+def run_chances(counts: DataFrame) -> DataFrame:
+    """``key``, ``uses`` and ``logp`` for each context with its next byte: the log10 chance that the tree gives that byte."""
+    codes = counts.where("kind = 1").select("key", "n", "uses")
+    top = codes.groupBy(F.col("key").bitwiseAND((1 << 8 * (TOP + 1)) - 1).alias("key")).agg(F.sum("n").alias("n")).orderBy("key").toArrow()
+    keys, n = top.column("key").to_numpy(), top.column("n").to_numpy()
+    root = np.bincount(keys & 255, n, 256) + 1.0
+    start = (root / root.sum())[keys & 255]
+    shared = counts.sparkSession.sparkContext.broadcast((keys, *grow(keys, n, start, start, range(1, TOP + 1))))
+
+    def branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, chance, best = shared.value
+
+        def grown(rows: pa.Table) -> pa.RecordBatch:
+            code, n = rows.column("key").to_numpy(), rows.column("n").to_numpy()
+            at = np.searchsorted(keys, code & ((1 << 8 * (TOP + 1)) - 1))
+            logp = np.log10(grow(code, n, chance[at], best[at], range(TOP + 1, DEPTH + 1))[1])
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in (code, rows.column("uses").to_numpy(), logp.astype(np.float32))], ["key", "uses", "logp"])
+
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(x.num_rows for x in held) >= GROWN:
+                rows = pa.Table.from_batches(held)
+                branch = rows.column("branch").to_numpy()
+                if whole := int(np.searchsorted(branch, branch[-1])):  # the last branch may go on
+                    yield grown(rows.slice(0, whole))
+                    held = rows.slice(whole).to_batches()
+        if held:
+            yield grown(pa.Table.from_batches(held))
+
+    branch = F.col("key").bitwiseAND(((1 << 8 * (TOP + 1)) - 1) << 8).alias("branch")
+    return codes.select("*", branch).repartition("branch").sortWithinPartitions("branch").mapInArrow(branches, "key bigint, uses bigint, logp float")
+
+
+class FrequentRuns:
+    """Chances by code in two hash tables without chains; what finds no place in either counts as unknown."""
+
+    def __init__(self, keys: np.ndarray, uses: np.ndarray, logp: np.ndarray):
+        order = np.argsort(uses, kind="stable")  # the most used come last and keep their place
+        self.keys, self.logp = np.append(keys[order], 0), np.append(logp[order], np.float32(0))
+        self.shift = np.uint64(64 - max(8, len(keys).bit_length() + 1))
+        self.places, left = [], np.arange(len(keys))
+        for factor in (_ODD, 0xBF58476D1CE4E5B9):
+            place = np.full(1 << (64 - int(self.shift)), len(keys), np.int32)
+            slot = self._slots(self.keys[left], factor)
+            place[slot] = left
+            left = left[place[slot] != left]
+            self.places.append((factor, place))
+
+    def _slots(self, codes: np.ndarray, factor: int) -> np.ndarray:
+        h = codes.view(np.uint64) * np.uint64(_ODD)
+        h ^= h >> np.uint64(32)
+        return (h * np.uint64(factor)) >> self.shift
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which codes are known, and their log10 chances, 0 for the others."""
+        known, out, left = np.zeros(len(codes), bool), np.zeros(len(codes)), np.arange(len(codes))
+        for factor, place in self.places:
+            at = place[self._slots(codes[left], factor)]
+            hit = (self.keys[at] == codes[left]) & (at < len(self.keys) - 1)
+            known[left[hit]], out[left[hit]] = True, self.logp[at[hit]]
+            left = left[~hit]
+        return known, out
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -214,26 +235,32 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     not read.
     """
     rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counts = written(corpus_counts(rows.where(~F.col("held_out"))), "corpus-counts")
-    words = counts.where("kind = 0").select(F.col("key").alias("word"), "n")
+    counts = written(corpus_counts(rows), "corpus-counts")
+    words = counts.where("kind = 0 and n > 0").select(F.col("key").alias("word"), "n")
     train_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = words.where(F.col("n") >= max(2.0, FREQUENT * train_tokens)).orderBy("word").toArrow()
     known, seen = frequent.column("word").to_numpy(), np.log10(frequent.column("n").to_numpy() + 1.0)
     session = docs.sparkSession.sparkContext
-    model = session.broadcast((grow_tree(counts), known, seen))
+    chances = written(run_chances(counts), "run-chances")
+    total = chances.agg(F.sum("uses")).first()[0] or 0
+    runs = chances.where(F.col("uses") >= FREQUENT_RUNS * total).toArrow()
+    model = session.broadcast((FrequentRuns(*(runs.column(c).to_numpy() for c in ("key", "uses", "logp"))), known, seen))
     slots = float(np.log10(train_tokens + distinct + 1.0))
 
-    def lookup(run: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's hash, the texts' sizes, which tokens are frequent, their log10 (count + 1), and the tree's log10 chance."""
+    def lookup(run: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each token's hash, the texts' sizes, which tokens are frequent, their log10 (count + 1), the log10 chance of the tokens' frequent runs, how many others each has, and those."""
         tokens, sizes = word_hashes(run)
-        tree, known, seen = model.value
+        frequent, known, seen = model.value
         ends = np.flatnonzero((run[1:] == _SPACE) | (run[1:] == _END))
-        spelled = np.add.reduceat(tree.score(run).astype(np.float64), np.concatenate([[0], ends[:-1] + 1]))
-        if not len(known):
-            return tokens, sizes, np.zeros(len(tokens), bool), np.zeros(len(tokens)), spelled
-        at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
-        hit = known[at] == tokens
-        return tokens, sizes, hit, np.where(hit, seen[at], 0.0), spelled
+        starts, codes = np.concatenate([[0], ends[:-1] + 1]), context_codes(run)
+        found, logp = frequent.find(codes)
+        spelled, others = np.add.reduceat(logp, starts), np.add.reduceat((~found).astype(np.int32), starts)
+        hit, value = np.zeros(len(tokens), bool), np.zeros(len(tokens))
+        if len(known):
+            at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
+            hit = known[at] == tokens
+            value = np.where(hit, seen[at], 0.0)
+        return tokens, sizes, hit, value, spelled, others, codes[~found]
 
     def by_slice(batches: Iterator[pa.RecordBatch], use: Callable) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -243,9 +270,9 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def use(some: pa.RecordBatch, run: np.ndarray) -> pa.RecordBatch:
-            _, sizes, hit, value, spelled = lookup(run)
+            _, sizes, hit, value, spelled, others, _ = lookup(run)
             first = np.cumsum(sizes) - sizes
-            mean = np.where(hit, np.log10((10 ** (value - slots) + 10**spelled) / 2), 0.0)
+            mean = np.where(hit & (others == 0), np.log10((10 ** (value - slots) + 10**spelled) / 2), 0.0)
             sums = [sizes.astype(np.int64), *(np.add.reduceat(x, first) for x in (hit.astype(np.int64), value, mean))]
             return pa.RecordBatch.from_arrays([some.column("doc_id"), some.column("held_out"), some.column("same"), *map(pa.array, sums)], ["doc_id", "held_out", "same", "n_tokens", "hits", "value", "score"])
 
@@ -253,9 +280,12 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def use(some: pa.RecordBatch, run: np.ndarray) -> pa.RecordBatch:
-            tokens, sizes, hit, _, spelled = lookup(run)
+            tokens, sizes, hit, value, spelled, others, codes = lookup(run)
+            open_ = ~hit | (others > 0)
             same = np.repeat(some.column("same").to_numpy(), sizes)
-            return pa.RecordBatch.from_arrays([pa.array(x[~hit]) for x in (same, tokens, spelled.astype(np.float32))], ["same", "word", "spelled"])
+            runs = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(others[open_])]), pa.int32()), pa.array(codes))
+            seen = pa.array(value[open_], mask=~hit[open_])
+            return pa.RecordBatch.from_arrays([*(pa.array(x[open_]) for x in (same, tokens, spelled.astype(np.float32))), seen, runs], ["same", "word", "spelled", "seen", "runs"])
 
         yield from by_slice(batches, use)
 
@@ -263,10 +293,17 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     key_type = rows.schema["doc_id"].dataType.simpleString()
     scored = keyed.mapInArrow(score, f"doc_id {key_type}, held_out boolean, same bigint, n_tokens bigint, hits bigint, value double, score double")
     scored = written(scored, "text-scores")
-    rare = keyed.select("same", "text").mapInArrow(others, "same bigint, word bigint, spelled float").join(words, "word", "left")
-    times = F.coalesce("n", F.lit(0)) + F.lit(1.0)
-    mean = F.log10((times / 10**slots + F.pow(F.lit(10.0), F.col("spelled").cast("double"))) / 2)
-    rare = rare.groupBy("same").agg(F.count("n").alias("hits"), F.sum(F.log10(times)).alias("value"), F.sum(mean).alias("score"))
+    rare = keyed.select("same", "text").mapInArrow(others, "same bigint, word bigint, spelled float, seen double, runs array<bigint>")
+    rare = written(rare.withColumn("form", F.xxhash64("word", "spelled", "runs")), "rare-tokens")
+    forms = rare.drop("same").dropDuplicates(["form"])  # a word after the same bytes is looked up once
+    more = forms.select("form", F.explode("runs").alias("key")).join(chances, "key").groupBy("form").agg(F.sum("logp").alias("more"))
+    forms = forms.drop("runs").join(more, "form", "left").withColumn("word", F.when(F.col("seen").isNull(), F.col("word")).otherwise(F.col("form")))
+    forms = forms.join(words, "word", "left")
+    times = F.coalesce(F.pow(F.lit(10.0), "seen"), F.coalesce("n", F.lit(0)) + F.lit(1.0))
+    mean = F.log10((times / 10**slots + F.pow(F.lit(10.0), F.col("spelled").cast("double") + F.coalesce("more", F.lit(0.0)))) / 2)
+    new = F.col("seen").isNull()
+    forms = forms.select("form", (new & F.col("n").isNotNull()).cast("int").alias("hits"), F.when(new, F.log10(times)).otherwise(0.0).alias("value"), mean.alias("score"))
+    rare = rare.select("same", "form").join(forms, "form").groupBy("same").agg(*[F.sum(c).alias(c) for c in ("hits", "value", "score")])
     copies = scored.groupBy("same").agg(F.count("*").alias("copies"))  # each copy of a text has added its words
     rare = rare.join(copies, "same").select("same", *[(F.col(c) / F.col("copies")).alias(f"more_{c}") for c in ("hits", "value", "score")])
     out = scored.join(rare, "same", "left").na.fill(0.0, ["more_hits", "more_value", "more_score"])

@@ -81,6 +81,39 @@ def test_language_model_scores(docs_of, odd):
     assert suffix_tree_lm.score_texts(odd.limit(0), F.lit(False)).count() == 0
 
 
+def longest_states(run: bytes) -> dict[bytes, dict[int, float]]:
+    """Chances by state, from counts of all contexts of one text's bytes."""
+    counts = {}
+    for i in range(1, len(run)):
+        for d in range(min(i, 7) + 1):
+            counts.setdefault(run[i - d : i], Counter())[run[i]] += 1
+    chance, states = {b"": {b: (counts[b""][b] + 1) / (len(run) + 255) for b in range(256)}}, {b""}
+    for c in sorted(counts, key=len)[1:]:
+        own, above = counts[c], chance[c[1:]]
+        chance[c] = {b: (own[b] + 20 * above[b]) / (own.total() + 20) for b in above}
+        if sum(k * math.log(chance[c][b] / above[b]) for b, k in own.items()) >= 30:
+            states.add(c)
+    return {c: chance[c] for c in states}
+
+
+def test_rare_and_long_contexts_are_states(docs_of, monkeypatch):
+    text = prose(1, 9000) + " zxqj" * 9 + " amiddleb cmiddled" * 90 + " " + prose(2, 9000)
+    run = b"\n" + text.encode() + b" \n"
+    states = longest_states(run)
+    assert {b"z", b"amiddle"} < set(states) and run.count(b"z") < 1e-4 * len(run)
+    words, at, want = Counter([*text.split(), "\n"]), 1, 0.0
+    for word in [*text.split(), "\n"]:
+        spelled = 0.0
+        for i in range(at, at := at + len(word) + (word != "\n")):
+            state = next(run[i - d : i] for d in range(min(i, 7), -1, -1) if run[i - d : i] in states)
+            spelled += math.log10(states[state][run[i]])
+        want += math.log10(((words[word] + 1) / (words.total() + len(words) + 1) + 10**spelled) / 2)
+    for share in (5e-7, 1e-3, 2.0):  # all runs, some and none travel with the tasks
+        monkeypatch.setattr(suffix_tree_lm, "FREQUENT_RUNS", share)
+        got = suffix_tree_lm.score_texts(docs_of({1: text}), F.lit(False)).first()
+        assert math.isclose(got.score, want, rel_tol=1e-5)
+
+
 def test_pages_are_laid_out_as_seen():
     html = """<title>t</title><body><h1>Head  line</h1><p>One<br>two<p>Next &amp; last<script>no()</script>
     <ul><li>a<li>b<ol start=3><li>x</ol></ul><div hidden>no</div><div style="display: none">no</div>
