@@ -6,19 +6,20 @@ digit read as a variable.  Under a leaf, a line fits its exact template and
 those in which one stretch of words, up to a quarter of the rest, is variable
 too.  A template is boilerplate once its repeats in other texts add up to
 enough words; the first document that has it keeps its lines, all others lose
-them.
+them.  Neighbouring lines that the same texts share are weighed together, so a
+passage counts the same however it is broken into lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeweek.llm.frames import fresh, written
 
 SPACE = r"[\x20\x09-\x0D]+"
-#: Lines of fewer words are never dropped.
-MIN_WORDS = 3
+#: What a line must hold to be weighed: three words, or one of letters and without digits, as lone numbers and brackets recur by chance.
+WEIGHED = r"[^\x20\x09-\x0D][\x20\x09-\x0D]+[^\x20\x09-\x0D]++[\x20\x09-\x0D]+[^\x20\x09-\x0D]|(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*\p{L}[^\x20\x09-\x0D0-9]*(?![^\x20\x09-\x0D])"
 #: Words of a line that lead down the tree.
 LEADING = 2
 #: Lines need this many words before a stretch of them may vary.
@@ -29,7 +30,7 @@ MIN_REPEATED = 40
 
 
 def template_keys(line: Column) -> Column:
-    """``words``, the number of words of ``line``, and ``keys``, a hash for each template that it fits; null for short lines."""
+    """``words``, the number of words of ``line``, and ``keys``, a hash for each template that it fits; null for blank lines."""
     masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+", "<*>")).otherwise(line)
 
     def keys(words: Column) -> Column:
@@ -41,7 +42,7 @@ def template_keys(line: Column) -> Column:
             return F.xxhash64(n, F.lit(k), F.slice(words, F.lit(1), start), F.slice(words, end + 1, n))
 
         exact = F.array(F.xxhash64(n, F.lit(-1), words))
-        return F.when(n >= MIN_VARIABLE, F.concat(exact, F.array(*map(without, range(STRETCHES))))).when(n >= MIN_WORDS, exact)
+        return F.when(n >= MIN_VARIABLE, F.concat(exact, F.array(*map(without, range(STRETCHES))))).when(n > 0, exact)
 
     return F.transform(F.array(F.filter(F.split(masked, SPACE), lambda x: x != "")), lambda w: F.struct(F.size(w).alias("words"), keys(w).alias("keys")))
 
@@ -57,13 +58,20 @@ def drop_recurring_lines(docs: DataFrame, dropped: str | None = None) -> DataFra
     """
     same, flags, count = fresh("same"), fresh("flags"), fresh("count")
     text = F.col("text")
-    lines = docs.where(text.isNotNull()).select(F.xxhash64(text).alias("same"), "doc_id", F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    lines = written(lines.select("same", "doc_id", "at", F.inline(template_keys(F.col("line")))).where("keys is not null"), "line-templates")
-    fits = lines.select("same", "doc_id", "at", "words", F.explode("keys").alias("key"))
+    weighed = F.filter(F.transform(F.split(text, "\n"), lambda x, i: F.struct(i.alias("at"), x.alias("line"))), lambda x: x.line.rlike(WEIGHED))
+    lines = docs.where(text.isNotNull()).select(F.xxhash64(text).alias("same"), "doc_id", F.posexplode(weighed).alias("rank", "x"))
+    lines = written(lines.select("same", "doc_id", "rank", "x.at", F.inline(template_keys(F.col("x.line")))), "line-templates")
+    fits = lines.select("same", "doc_id", "at", "rank", "words", F.posexplode("keys").alias("exact", "key")).withColumn("exact", F.col("exact") == 0)
     texts = fits.groupBy("key", "same").agg(F.min("doc_id").alias("doc_id"), F.first("words").alias("words"))
-    known = texts.groupBy("key").agg(F.count("*").alias("texts"), F.min("words").alias("words"), F.min(F.struct("doc_id", "same")).alias("first"))
-    known = known.where((F.col("texts") - 1) * F.col("words") >= MIN_REPEATED).select("key", F.col("first.same").alias("keeper"))
-    gone = fits.select("same", "at", "key").join(known, "key").where(F.col("same") != F.col("keeper")).select("same", "at").distinct()
+    known = texts.groupBy("key").agg(F.count("*").alias("texts"), F.min("words").alias("words"), F.min(F.struct("doc_id", "same")).alias("first"), F.bit_xor("same").alias("holders"))
+    known = known.where("texts > 1").select("key", "texts", "holders", F.col("first.same").alias("keeper"))
+    shared = fits.select("same", "at", "rank", "words", "exact", "key").join(known, "key").drop("key")
+    heavy = (F.col("texts") - 1) * F.col("words") >= MIN_REPEATED
+    holders = ["same", "holders", "texts"]
+    runs = shared.where("exact").dropDuplicates(["same", "at"])
+    runs = runs.withColumn("run", F.col("rank") - F.row_number().over(Window.partitionBy(*holders).orderBy("rank")))  # equal for neighbours
+    runs = runs.withColumn("words", F.sum("words").over(Window.partitionBy(*holders, "run")))
+    gone = shared.where(heavy).unionByName(runs.drop("run").where(heavy)).where(F.col("same") != F.col("keeper")).select("same", "at").distinct()
     gone = gone.groupBy("same").agg(F.sort_array(F.collect_list("at")).alias("gone"))
     cut = docs.withColumn(same, F.xxhash64(text)).join(gone.select(F.col("same").alias(same), F.col("gone").alias(flags)), same, "left")
     cut = cut.withColumn("text", F.when(F.col(flags).isNull(), text).otherwise(_without(text, F.col(flags))))

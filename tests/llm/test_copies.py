@@ -64,6 +64,23 @@ def test_a_stretch_of_words_may_vary(docs_of):
     assert ["offer" in r.text for r in sorted(got)] == [True, False, False, False, False]
 
 
+def test_a_broken_passage_counts_as_a_whole(docs_of):
+    words = prose(500, 54).split()
+    passage = "\n\n".join(" ".join(words[i : i + 9]) for i in range(0, 54, 9))
+    few = "\n".join(" ".join(words[i : i + 9]) for i in range(0, 27, 9))
+    texts = {0: f"{prose(1, 20)}\n{passage}\n{prose(2, 20)}", 1: f"{prose(3, 20)}\n{passage}\n{prose(4, 20)}"}
+    texts |= {2: texts[1], 3: f"{prose(5, 20)}\n{few.upper()}", 4: f"{prose(6, 20)}\n{few.upper()}"}
+    got = {r.doc_id: r.text.split() for r in line_templates.drop_recurring_lines(docs_of(texts)).collect()}
+    rest = f"{prose(3, 20)} {prose(4, 20)}".split()
+    assert got == {0: texts[0].split(), 1: rest, 2: rest, 3: texts[3].split(), 4: texts[4].split()}
+
+
+def test_short_lines_are_weighed_too(docs_of):
+    texts = {i: f"{prose(i, 20)}\nRead more\n}}\n{i}\nend" for i in range(30)}
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs_of(texts)).collect()}
+    assert got == {i: x if i == 0 else x.replace("\nRead more", "").replace("\nend", "") for i, x in texts.items()}
+
+
 def test_lines_of_odd_rows(odd):
     assert line_templates.drop_recurring_lines(odd).count() == odd.count()
     assert line_templates.drop_recurring_lines(odd.limit(0)).count() == 0
