@@ -11,6 +11,7 @@ from storeweek.llm import (
     benchmark_leaks,
     byte_shards,
     decision_list,
+    license_marks,
     line_templates,
     ngram_join,
     page_text,
@@ -18,6 +19,7 @@ from storeweek.llm import (
     rule_ensemble,
     suffix_tree_lm,
     token_shards,
+    word_repeats,
 )
 from storeweek.llm.frames import read_table
 from storeweek.session import new_work_dir
@@ -86,3 +88,46 @@ def encoded_documents(spark: SparkSession, folder: str, model: str | None = None
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of alike documents that each one belongs to, and its number of links."""
     return ngram_join.similar_documents(read_table(spark, folder, "documents")).select("doc_id", "class_id", "n_links")
+
+
+#: Names of licenses whose every mention is counted.
+NAMED = ("mit license", "apache license", "general public license")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and where every document names a common license, and the labels of all notices in it."""
+    found = license_marks.find_notices(read_table(spark, folder, "documents"))
+    named = F.filter("marks", lambda x: x.notice.isin(*NAMED))
+
+    def labels(marks):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(marks, lambda x: x.label))), ",")
+
+    starts = F.transform(named, lambda x: x.start)
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(F.col("marks")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("marks", lambda x: x.likeness)), F.lit(0.0)).alias("score"),
+    )
+
+
+def repeat_digests(docs: DataFrame) -> DataFrame:
+    """Per document: its number of runs, the one that repeats most often, and hashes of all runs and of the text without them."""
+    found = word_repeats.collapse_repeats(docs.select("doc_id", "text"))
+    times = F.transform("runs", lambda x: F.struct((x.length / x.period).alias("times"), (-x.start).alias("start"), (-x.period).alias("period"), x.length.alias("length")))
+    lines = F.transform("runs", lambda x: F.concat_ws(",", x.start, x.length, x.period))
+    most = found.withColumn("most", F.array_max(times))
+    return most.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("most.start")).alias("start"),
+        "most.length",
+        (-F.col("most.period")).alias("period"),
+        F.floor(1000 * F.col("most.length") / -F.col("most.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
