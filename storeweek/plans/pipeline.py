@@ -1,31 +1,28 @@
-"""The warehouse build: ingestion, dimensions, versioned fact, snapshot, tests.
-
-``Warehouse`` owns one warehouse location.  A build runs in a fixed order:
-
-1. staging views over the raw tables;
-2. the build's source: latest loads at the cutoff;
-3. new dimension rows, checked unique and not NULL, upserted (SCD1);
-4. enrichment against the new date dimension, checkpointed once because the
-   fact step and the snapshot step both read it;
-5. the SCD2 step of the fact and the snapshot step, computed only for the
-   business weeks that changed and staged;
-6. the quality report over the staged states; a failing warehouse test
-   fails the build before anything is published;
-7. publishing: dimension versions, the changed fact and snapshot weeks, and
-   the second fact rebuilt from the snapshot; then the build log entry.
-
-Every step is idempotent, so a build that failed part way is simply rerun
-with the same clock.
+"""The warehouse: loads of landed files, builds, and both as one reload.
+
+``Warehouse`` owns one location, whose tables lie in a catalog: what a load or
+a build writes appears in all tables at once, or not at all.  A build takes these
+steps in a fixed order:
+
+1. staging views over the raw tables, and the current sales, written aside once;
+2. both dimensions, upserted (SCD1);
+3. enrichment against the new date dimension, for the weeks that loads since the
+   last build touched: no other week can have changed;
+4. the SCD2 step of the fact and, apart from it, the snapshot step, which rewrite
+   those weeks, and the second fact from the snapshot;
+5. the quality report over the new tables; a failing warehouse test ends the
+   build, and only the build log tells of it.
+
+A load or build that was stopped is simply run again, at any later time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,16 +32,8 @@ from storeweek.operators import latest, quality, scd
 from storeweek.plans import marts, staging
 from storeweek.plans.timeline import Runs, SourceTimeline
 from storeweek.sources import landing
-from storeweek.sources.tables import PartitionedTable, RawTable, VersionedTable, materialize_view
-
-BUILD_LOG = T.StructType(
-    [
-        T.StructField("run_id", T.LongType()),
-        T.StructField("run_ts", T.TimestampNTZType()),
-        T.StructField("status", T.StringType()),
-    ]
-)
-
+from storeweek.sources.catalog import Catalog, Change, State
+from storeweek.sources.tables import materialize_view
 
 LOAD_RECORD = T.StructType(
     [
@@ -56,6 +45,22 @@ LOAD_RECORD = T.StructType(
     ]
 )
 
+#: The warehouse's tables, in the order in which a reload writes them.
+TABLES = {
+    "raw_stores": S.RAW_STORES,
+    "raw_sales": S.RAW_SALES,
+    "raw_features": S.RAW_FEATURES,
+    "quarantine": landing.QUARANTINE,
+    "load_record": LOAD_RECORD,
+    "dim_date": S.DIM_DATE,
+    "dim_store": S.DIM_STORE,
+    "fact_sales": S.FACT_SALES,
+    "sales_snapshot": S.SALES_SNAPSHOT,
+    "fact_sales_v2": S.FACT_SALES_V2,
+}
+HISTORIES = ("fact_sales", "sales_snapshot", "fact_sales_v2")
+BUILD_LOG = "build_log"
+
 
 def stored(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back, which cuts its lineage."""
@@ -68,281 +73,194 @@ class BuildFailed(RuntimeError):
 
 
 class Warehouse:
-    """One warehouse location: raw append logs, marts and the build log."""
+    """One warehouse location; ``base_raw`` names files that its raw tables begin with."""
 
     def __init__(self, spark: SparkSession, root: str, base_raw: Mapping[str, Sequence[str]] | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
-        base_raw = base_raw or {}
-        self.raw = {
-            name: RawTable(spark, S.RAW_SCHEMAS[feed], base_raw.get(name, []), f"{self.root}/raw/{name}")
-            for feed, name in S.RAW_TABLE_OF_FEED.items()
-        }
-        self.quarantine = RawTable(spark, landing.QUARANTINE, [], f"{self.root}/raw/quarantine")
-        self.dim_date = VersionedTable(spark, f"{self.root}/marts/dim_date", S.DIM_DATE)
-        self.dim_store = VersionedTable(spark, f"{self.root}/marts/dim_store", S.DIM_STORE)
-        self.fact = PartitionedTable(spark, f"{self.root}/marts/fact_sales", S.FACT_SALES)
-        self.snapshot = PartitionedTable(spark, f"{self.root}/snapshots/sales_snapshot", S.SALES_SNAPSHOT)
-        self.fact_v2 = VersionedTable(spark, f"{self.root}/marts/fact_sales_v2", S.FACT_SALES_V2, ["date_id"])
-        self.load_record = RawTable(spark, LOAD_RECORD, [], f"{self.root}/meta/load_record")
-        self.build_log = RawTable(spark, BUILD_LOG, [], f"{self.root}/meta/build_log")
-
-    # ---- state ------------------------------------------------------------
-    def raw_frames(self, exclude_load: str | None = None) -> dict[str, DataFrame]:
-        return {name: t.read(exclude_load) for name, t in self.raw.items()}
-
-    def loaded(self, exclude_load: str | None = None) -> DataFrame:
-        """(feed, path) of loaded files; ``exclude_load`` leaves out one load being redone.
-
-        Files without a good line have no raw rows; the load record knows them.
-        """
-        frames = self.raw_frames(exclude_load)
-        in_tables = landing.loaded_paths({feed: frames[name] for feed, name in S.RAW_TABLE_OF_FEED.items()})
-        return in_tables.unionByName(self.load_record.read(exclude_load).select("feed", "path")).distinct()
+        self.catalog = Catalog(spark, root, {**TABLES, BUILD_LOG: S.BUILD_RUNS}, HISTORIES)
+        if base_raw and not self.catalog.state().number:
+            with self.catalog.change() as c:
+                for name, paths in base_raw.items():
+                    c.adopt(name, paths)
+                c.append("load_record", self._files_of_raw_rows(c))
 
-    def loaded_files(self) -> DataFrame:
-        """One row per feed and file loaded so far.
-
-        Files that came with the base tables were never recorded; their rows are
-        counted, and how many lines were rejected is not known (NULL).
-        """
-        recorded = self.load_record.read()
+    @staticmethod
+    def _files_of_raw_rows(c: Change) -> DataFrame:
+        """A record of the files that raw rows came from; nobody knows how many lines were rejected."""
         parts = [
-            self.raw[name]
-            .read()
+            c.read(name)
+            .where(F.col("_source_file").isNotNull())
             .groupBy(F.lit(feed).alias("feed"), F.col("_source_file").alias("path"))
             .agg(F.min("_loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("rows_loaded"))
             for feed, name in S.RAW_TABLE_OF_FEED.items()
         ]
-        earlier = reduce(DataFrame.unionByName, parts).join(recorded, ["feed", "path"], "left_anti")
-        return earlier.withColumn("rows_rejected", F.lit(None).cast("bigint")).unionByName(recorded)
+        return reduce(DataFrame.unionByName, parts).withColumn("rows_rejected", F.lit(None).cast("bigint"))
+
+    def read(self, table: str, state: State | None = None) -> DataFrame:
+        return self.catalog.read(table, state)
 
     def succeeded_runs(self) -> Runs:
-        return Runs.from_build_runs(self.build_log.read())
-
-    def _scratch(self, what: str) -> str:
-        return f"{self.root}/_staging/{what}-{uuid.uuid4().hex[:12]}"
-
-    # ---- ingestion --------------------------------------------------------
-    def ingest(
-        self,
-        landing_lines: DataFrame,
-        landing_files: DataFrame,
-        loaded_at: dt.datetime,
-        load_id: str | None = None,
-    ) -> None:
-        """Append the good lines of every pending file; bad lines go to quarantine.
-
-        The files are recorded last, once all their lines are stored.  The
-        pending rule skips files already loaded.  The load id is by default
-        fixed by the load time and the pending set is computed without that
-        load, so a rerun after a stop rewrites the same load with the same
-        files: nothing is lost or doubled.
-        """
-        load_id = load_id or "batch-" + loaded_at.strftime("%Y%m%dT%H%M%S")
-        loaded = self._checkpoint(self.loaded(load_id))
-        bad_all, files = [], []
-        for feed, name in S.RAW_TABLE_OF_FEED.items():
-            parsed = self._checkpoint(landing.parse_pending(landing_lines, landing_files, loaded, feed, loaded_at))
-            self.raw[name].append(landing.good_rows(parsed, feed), load_id)
-            bad_all.append(landing.bad_rows(parsed, feed))
-            lines = parsed.groupBy("path").agg(
-                F.count_if(F.col("reason").isNull()).alias("good"), F.count_if(F.col("reason").isNotNull()).alias("bad")
-            )
-            pending = landing.pending_files(landing_files, loaded, feed).distinct()
-            files.append(
-                pending.join(lines, "path", "left").select(
-                    F.lit(feed).alias("feed"),
-                    "path",
-                    lit_ts(loaded_at).alias("loaded_at"),
-                    F.coalesce("good", F.lit(0)).alias("rows_loaded"),
-                    F.coalesce("bad", F.lit(0)).alias("rows_rejected"),
-                )
-            )
-        self.quarantine.append(reduce(DataFrame.unionByName, bad_all), load_id)
-        self.load_record.append(reduce(DataFrame.unionByName, files), load_id)
+        return Runs.from_build_runs(self.read(BUILD_LOG))
 
-    def ingest_twice(self, landing_lines: DataFrame, landing_files: DataFrame, loaded_at: dt.datetime) -> DataFrame:
-        """Load the pending files, load again, and count per feed what each load added.
+    # ---- loads ------------------------------------------------------------
+    def ingest(self, landing_lines: DataFrame, landing_files: DataFrame, loaded_at: dt.datetime) -> None:
+        """Append the good lines of every pending file, put bad ones into quarantine and record the files."""
+        with self.catalog.change() as c:
+            self._load(c, landing_lines, landing_files, loaded_at)
 
-        What the second load adds lies in a load folder of its own.
-        """
-        before = self._checkpoint(self._rows_per_feed({f: self.raw[n].read() for f, n in S.RAW_TABLE_OF_FEED.items()}))
-        out = before.withColumnRenamed("n", "rows_before")
-        for load_id in ("first_load", "second_load"):
-            self.ingest(landing_lines, landing_files, loaded_at, load_id)
-            if load_id == "first_load":
-                backlog = self._checkpoint(landing.ingest_backlog(self.spark, landing_files, self.loaded()))
-            rows = self._rows_per_feed({f: self.raw[n].read_load(load_id) for f, n in S.RAW_TABLE_OF_FEED.items()})
-            bad = self.quarantine.read_load(load_id).groupBy("feed").agg(F.count(F.lit(1)).alias(f"{load_id}_bad_lines"))
-            out = out.join(rows.withColumnRenamed("n", f"{load_id}_rows"), "feed").join(bad, "feed", "left")
-        out = out.join(backlog.select("feed", F.col("pending_files").alias("pending_after")), "feed")
-        return out.fillna(0).select(
-            "feed",
-            "rows_before",
-            "first_load_rows",
-            "second_load_rows",
-            "first_load_bad_lines",
-            "second_load_bad_lines",
-            "pending_after",
-        )
+    def _load(self, c: Change, landing_lines: DataFrame, landing_files: DataFrame, loaded_at: dt.datetime) -> None:
+        record = c.read("load_record")
+        pending = {feed: landing.pending_files(landing_files, record, feed) for feed in S.RAW_TABLE_OF_FEED}
+        self.load_files(c, landing_lines, pending, loaded_at)
 
     @staticmethod
-    def _rows_per_feed(tables: Mapping[str, DataFrame]) -> DataFrame:
-        return reduce(
-            DataFrame.unionByName,
-            [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(feed).alias("feed"), "n") for feed, df in tables.items()],
-        )
+    def load_files(c: Change, lines: DataFrame, files: Mapping[str, DataFrame], loaded_at: dt.datetime) -> None:
+        """Take the given files of each feed into the raw tables, the quarantine and the record of files."""
+        rejected, record = [], []
+        for feed, some in files.items():
+            parsed = c.aside(landing.parse_lines(landing.data_lines(lines, some), feed, loaded_at))
+            c.append(S.RAW_TABLE_OF_FEED[feed], landing.good_rows(parsed, feed))
+            rejected.append(landing.bad_rows(parsed, feed))
+            record.append(landing.file_record(some, parsed, feed, loaded_at))
+        c.append("quarantine", reduce(DataFrame.unionByName, rejected))
+        c.append("load_record", reduce(DataFrame.unionByName, record))
 
-    def _checkpoint(self, df: DataFrame) -> DataFrame:
-        """Cut lineage by writing ``df`` once to the scratch folder and reading it back.
+    def ingest_twice(self, landing_lines: DataFrame, landing_files: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+        """Load the pending files, load again, and count per feed what each load added.
 
-        An eager ``DataFrame.checkpoint`` computes an unpersisted plan twice,
-        once to count and once to save it.
+        The second load is never published: what it adds stays beside the tables, to be looked at.
         """
-        return stored(df, self._scratch("step"))
-
-    # ---- build ------------------------------------------------------------
+        before = self.catalog.state()
+        self.ingest(landing_lines, landing_files, loaded_at)
+        backlog = landing.ingest_backlog(self.spark, landing_files, self.read("load_record"))
+        second = self.catalog.change()
+        self._load(second, landing_lines, landing_files, loaded_at)
+
+        def per_feed(name: str, read: Callable[[str], DataFrame]) -> DataFrame:
+            parts = [
+                read(table).agg(F.count(F.lit(1)).alias(name)).select(F.lit(feed).alias("feed"), name)
+                for feed, table in S.RAW_TABLE_OF_FEED.items()
+            ]
+            return reduce(DataFrame.unionByName, parts)
+
+        def bad(name: str, lines: DataFrame) -> DataFrame:
+            return lines.groupBy("feed").agg(F.count(F.lit(1)).alias(name))
+
+        out = per_feed("rows_before", lambda t: self.read(t, before))
+        for part in (
+            per_feed("first_load_rows", lambda t: self.catalog.added(t, before)),
+            per_feed("second_load_rows", second.added),
+            bad("first_load_bad_lines", self.catalog.added("quarantine", before)),
+            bad("second_load_bad_lines", second.added("quarantine")),
+            backlog.select("feed", F.col("pending_files").alias("pending_after")),
+        ):
+            out = out.join(part, "feed", "left")
+        return out.fillna(0)
+
+    # ---- builds -----------------------------------------------------------
     def build(self, run_ts: dt.datetime, cutoff: dt.datetime | None = None, run_id: int | None = None) -> DataFrame:
-        """Run one build at clock ``run_ts``; returns its quality report."""
-        spark = self.spark
+        """Run one build at clock ``run_ts`` over what was loaded until ``cutoff``; returns its quality report."""
+        return self._publish_build(self.catalog.change(), run_ts, cutoff, run_id)
+
+    def reload(self, landing_lines: DataFrame, landing_files: DataFrame, loaded_at: dt.datetime, run_ts: dt.datetime) -> DataFrame:
+        """Load all pending files and build on them, published together."""
+        c = self.catalog.change()
+        self._load(c, landing_lines, landing_files, loaded_at)
+        if not landing.ingest_backlog(self.spark, landing_files, c.read("load_record")).where("pending_files > 0").isEmpty():
+            raise BuildFailed("landing files are still pending after the load")
+        return self._publish_build(c, run_ts, run_ts)
+
+    def _publish_build(self, c: Change, run_ts: dt.datetime, cutoff: dt.datetime | None, run_id: int | None = None) -> DataFrame:
         runs = self.succeeded_runs()
         if runs.stamps and run_ts < runs.stamps[-1]:
             raise BuildFailed(f"build clock {run_ts} is older than the latest build {runs.stamps[-1]}")
-        rid = run_id if run_id is not None else (max(runs.ids) + 1 if runs.ids else 1)
-        raw = self.raw_frames()
-        stg = {
+        run_id = run_id if run_id is not None else max(runs.ids, default=0) + 1
+        report = self._build(c, run_ts, cutoff)
+        failing = quality.failing_tests(report)
+        if failing:
+            with self.catalog.change() as log:
+                log.append(BUILD_LOG, self._log_entry(run_id, run_ts, "failed"))
+            raise BuildFailed(f"quality tests failed: {[(r.table_name, r.check, r.columns) for r in failing]}")
+        c.append(BUILD_LOG, self._log_entry(run_id, run_ts, "succeeded"))
+        c.publish()
+        return self.spark.createDataFrame(report, quality.QUALITY_REPORT)
+
+    def _log_entry(self, run_id: int, run_ts: dt.datetime, status: str) -> DataFrame:
+        return self.spark.createDataFrame([(run_id, run_ts, status)], S.BUILD_RUNS).coalesce(1)
+
+    def _build(self, c: Change, run_ts: dt.datetime, cutoff: dt.datetime | None) -> list[Row]:
+        raw = {name: c.read(name) for name in S.RAW_TABLE_OF_FEED.values()}
+        staged = {
             "stg_stores": materialize_view(staging.stg_stores(raw["raw_stores"]), "stg_stores"),
             "stg_sales": materialize_view(staging.stg_sales(raw["raw_sales"]), "stg_sales"),
             "stg_features": materialize_view(staging.stg_features(raw["raw_features"]), "stg_features"),
         }
-        ls = latest.latest_sales(raw["raw_sales"], cutoff)
-        lf = latest.latest_features(raw["raw_features"], cutoff)
-        lst = latest.latest_stores(raw["raw_stores"], cutoff)
-
-        # Dimensions: new rows checked, then upserted.
-        new_dates = self._checkpoint(marts.dim_date_build(ls, run_ts))
-        scd.assert_unique_keys(new_dates, ["date_id"], "new dim_date rows")
-        new_pairs = self._checkpoint(marts.dim_store_build(ls, lst, run_ts))
-        scd.assert_unique_keys(new_pairs, ["store_id", "dept_id"], "new dim_store rows")
-        dim_date = self._checkpoint(scd.scd1_merge(self.dim_date.read(), new_dates, ["date_id"]))
-        dim_store = self._checkpoint(scd.scd1_merge(self.dim_store.read(), new_pairs, ["store_id", "dept_id"]))
-
-        # Enriched source, read by both history steps.
-        source = self._checkpoint(marts.sales_enriched(ls, lf, dim_date))
+        weeks = self._touched_weeks(c, cutoff)
+        sales = c.aside(latest.latest_sales(raw["raw_sales"], cutoff))
+        stores = latest.latest_stores(raw["raw_stores"], cutoff)
+        c.replace("dim_date", scd.scd1_merge(c.read("dim_date"), marts.dim_date_build(sales, run_ts), ["date_id"]))
+        c.replace("dim_store", scd.scd1_merge(c.read("dim_store"), marts.dim_store_build(sales, stores, run_ts), ["store_id", "dept_id"]))
+
+        in_weeks = F.col("sales_date").isin(weeks)
+        features = latest.latest_features(raw["raw_features"].where(F.col("date").isin(weeks)), cutoff)
+        source = c.aside(marts.sales_enriched(sales.where(in_weeks), features, c.read("dim_date")))
         scd.assert_unique_keys(source, S.KEY, "enriched source")
 
-        fact_target = self.fact.read()
-        snap_target = self.snapshot.read()
-        if self.fact.exists():
-            fact_changes = self._checkpoint(scd.scd2_changes(fact_target, source, run_ts))
-        else:
-            fact_changes = self._checkpoint(scd.open_version(source, run_ts))
-        if self.snapshot.exists():
-            snap_changes = self._checkpoint(scd.snapshot_changes(snap_target, source, run_ts))
-        else:
-            snap_changes = self._checkpoint(scd.scd2_snapshot(snap_target, source, run_ts, check_source=False))
-
-        # Tests over the staged states, before anything is published.
-        fact_dates = fact_target.select("date_id").unionByName(fact_changes.select("date_id"))
-        report = quality.quality_report(
-            {**stg, "dim_date": dim_date, "dim_store": dim_store, "fact_sales": fact_dates}
-        ).collect()
-        failing = quality.failing_tests(report)
-        if failing:
-            self.build_log.append(spark.createDataFrame([(rid, run_ts, "failed")], BUILD_LOG), f"run-{rid}-failed")
-            raise BuildFailed(f"quality tests failed: {[(r.table_name, r.check, r.columns) for r in failing]}")
+        touched = F.col("date_id").isin([int(w.strftime("%Y%m%d")) for w in weeks])
+        c.replace_weeks("fact_sales", scd.scd2_apply(c.read("fact_sales").where(touched), source, run_ts, check_source=False))
+        c.replace_weeks("sales_snapshot", scd.scd2_snapshot(c.read("sales_snapshot").where(touched), source, run_ts, check_source=False))
+        c.replace_weeks("fact_sales_v2", marts.snapshot_to_fact(c.read("sales_snapshot").where(touched)))
+        self._note_built(c, cutoff)
+        return quality.quality_report(staged | {t: c.read(t) for t in ("dim_date", "dim_store", "fact_sales")}).collect()
+
+    @staticmethod
+    def _note_built(c: Change, cutoff: dt.datetime | None) -> None:
+        """Keep in mind which raw rows the build saw."""
+        folders = {t: c.folders.get(t, []) for t in ("raw_sales", "raw_features")}
+        c.notes["built"] = {"folders": folders, "cutoff": cutoff.isoformat() if cutoff else None}
 
-        # Publish.
-        self.dim_date.write(dim_date)
-        self.dim_store.write(dim_store)
-        self._publish_history(self.fact, fact_target, fact_changes, source, run_ts, "fact")
-        self._publish_history(self.snapshot, snap_target, snap_changes, source, run_ts, "snapshot")
-        self.fact_v2.write(marts.snapshot_to_fact(self.snapshot.read()))
-        self.build_log.append(spark.createDataFrame([(rid, run_ts, "succeeded")], BUILD_LOG), f"run-{rid}")
-        return spark.createDataFrame(report, quality.QUALITY_REPORT)
-
-    def _publish_history(self, table, target, changes, source, run_ts, kind) -> None:
-        """Rewrite only the weeks in ``changes``, by applying the step to those weeks."""
-        if not table.exists():
-            table.create(changes)
-            return
-        weeks = changes.select("date_id").distinct()
-        ids = [r.date_id for r in weeks.collect()]  # at most 52 a year
-        if not ids:
-            return
-        part_target = target.where(F.col("date_id").isin(ids))
-        part_source = source.where(F.col("date_id").isin(ids))
-        if kind == "fact":
-            new_part = scd.scd2_apply(part_target, part_source, run_ts, check_source=False)
-        else:
-            new_part = scd.scd2_snapshot(part_target, part_source, run_ts, check_source=False)
-        table.replace_partitions(new_part, self._scratch(kind))
-
-    # ---- backfill from the closed-form replay -----------------------------
+    @staticmethod
+    def _touched_weeks(c: Change, cutoff: dt.datetime | None) -> list[dt.date]:
+        """The business weeks with raw rows that the last build didn't see, or saw and this one doesn't."""
+        built = c.notes.get("built") or {"folders": {}, "cutoff": None}
+        before = dt.datetime.fromisoformat(built["cutoff"]) if built["cutoff"] else None
+        first, last = sorted((before or dt.datetime.max, cutoff or dt.datetime.max))
+        parts = []
+        for table in ("raw_sales", "raw_features"):
+            seen, now = built["folders"].get(table, []), c.folders.get(table, [])
+            if set(seen) - set(now):  # rewritten, so that any row may differ
+                seen = []
+            new = c.catalog.frame(table, [f for f in now if f not in seen])
+            old = c.catalog.frame(table, seen).where((F.col("_loaded_at") > lit_ts(first)) & (F.col("_loaded_at") <= lit_ts(last)))
+            parts += [latest.visible_at(new, cutoff).select("date"), old.select("date")]
+        rows = reduce(DataFrame.unionByName, parts).where("date is not null").distinct().collect()  # 52 a year
+        return sorted(r.date for r in rows)
+
+    # ---- many builds at once ----------------------------------------------
     def backfill(self, runs: Runs) -> None:
         """Write the state after ``runs`` directly, from the one-pass replay."""
-        raw = self.raw_frames()
-        tl = SourceTimeline(raw["raw_sales"], raw["raw_features"], runs)
-        # Both dimensions, the fact and the snapshot derive from the per-key
-        # states; writing them once keeps four tables from recomputing them.
-        tl.states = self._checkpoint(tl.states)
-        self.dim_date.write(tl.dim_date_history())
-        self.dim_store.write(tl.dim_store_history(raw["raw_stores"]))
-        self.fact.create(tl.fact_history())
-        self.snapshot.create(tl.snapshot_history())
-        self.fact_v2.write(marts.snapshot_to_fact(self.snapshot.read()))
-        self.build_log.append(
-            self.spark.createDataFrame(
-                [(rid, ts, "succeeded") for rid, ts in zip(runs.ids, runs.stamps)], BUILD_LOG
-            ),
-            "backfill",
-        )
+        with self.catalog.change() as c:
+            raw = {name: c.read(name) for name in S.RAW_TABLE_OF_FEED.values()}
+            tl = SourceTimeline(raw["raw_sales"], raw["raw_features"], runs)
+            # All tables derive from the per-key states; writing them once keeps
+            # four tables from computing them again.
+            tl.states = c.aside(tl.states)
+            c.replace("dim_date", tl.dim_date_history())
+            c.replace("dim_store", tl.dim_store_history(raw["raw_stores"]))
+            c.replace("fact_sales", tl.fact_history())
+            c.replace("sales_snapshot", tl.snapshot_history())
+            c.replace("fact_sales_v2", marts.snapshot_to_fact(c.read("sales_snapshot")))
+            log = [(rid, ts, "succeeded") for rid, ts in zip(runs.ids, runs.stamps, strict=True)]
+            c.append(BUILD_LOG, self.spark.createDataFrame(log, S.BUILD_RUNS).coalesce(1))
+            self._note_built(c, runs.stamps[-1] if runs.stamps else dt.datetime.min)
 
     def table_counts(self) -> DataFrame:
-        return quality.table_row_counts(
-            {
-                "dim_date": self.dim_date.read(),
-                "dim_store": self.dim_store.read(),
-                "fact_sales": self.fact.read(),
-                "sales_snapshot": self.snapshot.read(),
-                "fact_sales_v2": self.fact_v2.read(),
-            }
-        )
+        return quality.table_row_counts({t: self.read(t) for t in ("dim_date", "dim_store", *HISTORIES)})
 
 
 def full_build(spark: SparkSession, root: str, raw_paths: Mapping[str, Sequence[str]], run_ts: dt.datetime) -> DataFrame:
     """One build on an empty warehouse; returns the row count of every built table."""
     wh = Warehouse(spark, root, raw_paths)
-    wh.build(run_ts, cutoff=None)
-    raw = wh.raw_frames()
-    enriched = marts.sales_enriched(
-        latest.latest_sales(raw["raw_sales"]), latest.latest_features(raw["raw_features"]), None
-    )
-    counts = wh.table_counts().unionByName(quality.table_row_counts({"sales_enriched": enriched}))
-    order = ["dim_date", "dim_store", "sales_enriched", "fact_sales", "sales_snapshot", "fact_sales_v2"]
-    return counts.where(F.col("table_name").isin(order))
-
-
-def reload_next_batch(
-    spark: SparkSession,
-    root: str,
-    raw_paths: Mapping[str, Sequence[str]],
-    build_runs: DataFrame,
-    landing_lines: DataFrame,
-    landing_files: DataFrame,
-    loaded_at: dt.datetime,
-    run_ts: dt.datetime,
-) -> Warehouse:
-    """Bring the warehouse to the state after the logged builds, ingest the
-    pending landing batch and run one more build on top."""
-    wh = Warehouse(spark, root, raw_paths)
-    wh.backfill(Runs.from_build_runs(build_runs))
-    wh.ingest(landing_lines, landing_files, loaded_at)
-    if not landing.ingest_backlog(spark, landing_files, wh.loaded()).where("pending_files > 0").isEmpty():
-        raise BuildFailed("landing files are still pending after the load")
-    wh.build(run_ts, cutoff=run_ts)
-    return wh
-
-
-__all__ = ["BuildFailed", "Warehouse", "full_build", "reload_next_batch", "lit_ts"]
+    wh.build(run_ts)
+    enriched = marts.sales_enriched(latest.latest_sales(wh.read("raw_sales")), latest.latest_features(wh.read("raw_features")))
+    return wh.table_counts().unionByName(quality.table_row_counts({"sales_enriched": enriched}))

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from storeweek import schemas as S
 from storeweek.operators import latest, quality, scd
-from storeweek.plans import marts, pipeline, reports, staging
+from storeweek.plans import marts, pipeline, recovery, reports, staging
 from storeweek.plans.timeline import Runs, SourceTimeline, fact_as_of, snapshot_as_of
 from storeweek.session import configure, new_work_dir
 from storeweek.sources import landing
-from storeweek.sources.tables import VersionedTable, input_path, read_input
+from storeweek.sources.catalog import Catalog
+from storeweek.sources.tables import input_path, read_input
 
 # Clock of the next build and load time of the pending landing batch.
 NEXT_BUILD_TS = dt.datetime(2024, 4, 29, 5, 30, 0)
@@ -451,15 +452,20 @@ def check_row_counts(spark, folder):
 
 # ---- corrections, ingestion and reload -----------------------------------
 def apply_corrections(spark, folder):
-    """Add 10000 to the size of every store whose number ends in 1, rewriting
-    the store master as a new version so a failed write loses nothing."""
+    """Add 10000 to the size of every store whose number ends in 1."""
     i = Inputs(spark, folder)
     fixed = scd.update_where(
         i.raw_stores, (F.col("store") % 10) == 1, {"size": (F.col("size") + F.lit(10000)).cast("bigint")}
     )
-    table = VersionedTable(i.spark, f"{new_work_dir(i.spark, 'corrections')}/raw_stores", S.RAW_STORES)
-    table.write(fixed)
-    return table.read()
+    return _rewritten(i, "raw_stores", fixed)
+
+
+def _rewritten(i: Inputs, table: str, rows: DataFrame) -> DataFrame:
+    """A raw table after its rows were replaced in one step."""
+    catalog = Catalog(i.spark, new_work_dir(i.spark, "corrections"), {table: i.table(table).schema})
+    with catalog.change() as c:
+        c.replace(table, rows)
+    return catalog.read(table)
 
 
 def correct_sales_and_rebuild(spark, folder):
@@ -471,9 +477,8 @@ def correct_sales_and_rebuild(spark, folder):
     i = Inputs(spark, folder)
     hit = (F.col("store") == CORRECTED_STORE) & (F.col("date") == F.lit(CORRECTED_WEEK))
     amount = (F.col("weekly_sales") + CORRECTION).cast(S.RAW_SALES["weekly_sales"].dataType)
-    table = VersionedTable(i.spark, f"{new_work_dir(i.spark, 'corrected-sales')}/raw_sales", S.RAW_SALES)
-    table.write(scd.update_where(i.raw_sales, hit, {"weekly_sales": amount}))
-    sales = latest.latest_sales(table.read(), NEXT_BUILD_TS)
+    corrected = _rewritten(i, "raw_sales", scd.update_where(i.raw_sales, hit, {"weekly_sales": amount}))
+    sales = latest.latest_sales(corrected, NEXT_BUILD_TS)
     source = marts.sales_enriched(sales, latest.latest_features(i.raw_features, NEXT_BUILD_TS))
     tl = i.shared_timeline
     fact = scd.scd2_apply(tl.fact_history(), source, NEXT_BUILD_TS)
@@ -494,7 +499,7 @@ def landing_load_record(spark, folder):
     i = Inputs(spark, folder)
     wh = _landing_warehouse(i, "load-record")
     wh.ingest(i.table("landing_lines"), i.table("landing_files"), NEXT_LOAD_TS)
-    return wh.loaded_files()
+    return wh.read("load_record")
 
 
 def ingest_rerun_idempotence(spark, folder):
@@ -540,16 +545,24 @@ def preview_landing(spark, folder):
     return landing.preview_landing(i.table("landing_lines"), i.table("landing_files"), i.loaded(), "sales", 5)
 
 
+def _built_warehouse(i: Inputs, name: str) -> pipeline.Warehouse:
+    """A warehouse as the logged builds left it."""
+    wh = _landing_warehouse(i, name)
+    wh.backfill(i.runs)
+    return wh
+
+
 def reload_next_batch(spark, folder):
+    """Load the pending landing files and run one more build on the warehouse that the logged builds left."""
+    i = Inputs(spark, folder)
+    wh = _built_warehouse(i, "reload")
+    wh.reload(i.table("landing_lines"), i.table("landing_files"), NEXT_LOAD_TS, NEXT_BUILD_TS)
+    return wh.read("fact_sales")
+
+
+def interrupted_reload_recovery(spark, folder):
+    """Stop a reload after each table that it writes, and compare what readers see with what they should."""
     i = Inputs(spark, folder)
-    wh = pipeline.reload_next_batch(
-        i.spark,
-        new_work_dir(i.spark, "reload"),
-        i.raw_paths(),
-        i.table("build_runs"),
-        i.table("landing_lines"),
-        i.table("landing_files"),
-        NEXT_LOAD_TS,
-        NEXT_BUILD_TS,
+    return recovery.interrupted_reloads(
+        _built_warehouse(i, "recovery"), i.table("landing_lines"), i.table("landing_files"), NEXT_LOAD_TS, NEXT_BUILD_TS
     )
-    return wh.fact.read()

@@ -2,8 +2,7 @@
 
 A landing file is comma-separated with one header line; fields bind by
 position, may be double-quoted, and both ``NA`` and the empty field mean NULL.
-Lines arrive as rows ``(path, line_no, line)``: either from the landing-lines
-table or, for file streams, from ``lines_of_files``.  Parsing is all built-in
+Lines arrive as rows ``(path, line_no, line)``.  Parsing is all built-in
 expressions (``from_csv``, ``try_cast``, regular expressions), so it runs in
 whole-stage code generation with no Python per line.
 
@@ -224,6 +223,20 @@ def bad_rows(parsed: DataFrame, feed: str) -> DataFrame:
     )
 
 
+def file_record(files: DataFrame, parsed: DataFrame, feed: str, loaded_at: dt.datetime) -> DataFrame:
+    """One row per loaded file with its numbers of good and bad lines; both are 0 if it has only a header."""
+    lines = parsed.groupBy("path").agg(
+        F.count_if(F.col("reason").isNull()).alias("good"), F.count_if(F.col("reason").isNotNull()).alias("bad")
+    )
+    return files.distinct().join(lines, "path", "left").select(
+        F.lit(feed).alias("feed"),
+        "path",
+        lit_ts(loaded_at).alias("loaded_at"),
+        F.coalesce("good", F.lit(0)).alias("rows_loaded"),
+        F.coalesce("bad", F.lit(0)).alias("rows_rejected"),
+    )
+
+
 def ingest_feed(
     landing_lines: DataFrame, landing_files: DataFrame, loaded: DataFrame, feed: str, loaded_at: dt.datetime
 ) -> DataFrame:
@@ -254,17 +267,3 @@ def preview_landing(
         .limit(n)
         .select(*[_null_token(f.getField(f"c{i}")).alias(f"c{i}") for i in range(1, width + 1)])
     )
-
-
-def lines_of_files(files: DataFrame) -> DataFrame:
-    """Split whole-file text rows ``(path, value)`` into ``(path, line_no, line)``.
-
-    Line breaks are ``\\n`` or ``\\r\\n``; a final line break ends the last line
-    rather than starting an empty one.
-    """
-    text = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    return (
-        files.where(F.length("value") > 0)
-        .select("path", F.posexplode(F.split(text, r"\r?\n", -1)).alias("pos", "line"))
-        .select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
-    )

@@ -1,28 +1,10 @@
-"""Table I/O: input tables, append-only raw tables and published tables.
-
-Parquet files support neither MERGE nor UPDATE, and overwriting a folder
-while reading it empties it.  Published tables therefore never change in
-place:
-
-* ``VersionedTable`` writes each new state to a fresh ``v=NNNNNN`` folder and
-  readers take the newest folder whose write committed (``_SUCCESS``).  A
-  failed write leaves the previous state untouched and can simply be rerun.
-* ``PartitionedTable`` holds the large history tables partitioned by business
-  week; a build rewrites only the weeks it touched, through a staged copy, with
-  dynamic partition overwrite.
-* ``RawTable`` is an append log: the given base files plus appended loads.
-"""
+"""The input tables, read with their fixed schemas, and named views."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from storeweek import schemas as S
-from storeweek.sources import fs
 
 INPUT_SCHEMAS = {
     "raw_sales": S.RAW_SALES,
@@ -46,179 +28,7 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select(*[f.name for f in schema.fields]) if schema is not None else df
 
 
-def table_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a stored table by path."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    df = reader.parquet(path)
-    return df.select(*[f.name for f in schema.fields]) if schema is not None else df
-
-
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a query under a name without storing rows."""
     df.createOrReplaceTempView(name)
     return df
-
-
-def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-class RawTable:
-    """An append-only raw table: the given base files plus appended loads.
-
-    Every append is one ``load=<id>`` folder written by one job, so a load is
-    published whole or not at all: readers pass over a load that did not finish.
-    Rewriting the same load id (a retried stream batch) replaces it instead of
-    doubling it.
-    """
-
-    def __init__(self, spark: SparkSession, schema: T.StructType, base_paths: Sequence[str], append_dir: str | None):
-        self.spark = spark
-        self.schema = schema
-        self.base_paths = list(base_paths)
-        self.append_dir = append_dir
-        self.cols = [f.name for f in schema.fields]
-
-    def _appended(self, exclude_load: str | None = None) -> DataFrame | None:
-        if not self.append_dir:
-            return None
-        loads = [n for n in fs.list_dirs(self.spark, self.append_dir) if n.startswith("load=") and n != f"load={exclude_load}"]
-        finished = [p for p in (f"{self.append_dir}/{n}" for n in loads) if fs.exists(self.spark, f"{p}/_SUCCESS")]
-        return self.spark.read.schema(self.schema).parquet(*finished).select(*self.cols) if finished else None
-
-    def read_load(self, load_id: str) -> DataFrame:
-        """The rows that one finished load added."""
-        return self.spark.read.schema(self.schema).parquet(f"{self.append_dir}/load={load_id}").select(*self.cols)
-
-    def read(self, exclude_load: str | None = None) -> DataFrame:
-        parts = []
-        if self.base_paths:
-            parts.append(self.spark.read.schema(self.schema).parquet(*self.base_paths).select(*self.cols))
-        extra = self._appended(exclude_load)
-        if extra is not None:
-            parts.append(extra)
-        if not parts:
-            return empty(self.spark, self.schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def append(self, df: DataFrame, load_id: str) -> None:
-        """Append rows as load ``load_id``; the same id rewrites that load only."""
-        if not self.append_dir:
-            raise ValueError("this raw table has no append location")
-        df.select(*self.cols).write.mode("overwrite").parquet(f"{self.append_dir}/load={load_id}")
-
-
-class VersionedTable:
-    """A table replaced as a whole, one immutable folder per version."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str] = ()):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.partition_by = list(partition_by)
-
-    def _versions(self) -> list[int]:
-        out = []
-        for name in fs.list_dirs(self.spark, self.path):
-            if name.startswith("v="):
-                v = int(name[2:])
-                if fs.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                    out.append(v)
-        return sorted(out)
-
-    def _all_versions(self) -> list[int]:
-        return sorted(int(n[2:]) for n in fs.list_dirs(self.spark, self.path) if n.startswith("v="))
-
-    def exists(self) -> bool:
-        return bool(self._versions())
-
-    def current_path(self) -> str | None:
-        vs = self._versions()
-        return f"{self.path}/v={vs[-1]:06d}" if vs else None
-
-    def read(self) -> DataFrame:
-        p = self.current_path()
-        if p is None:
-            return empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(p).select(*[f.name for f in self.schema.fields])
-
-    def write(self, df: DataFrame) -> str:
-        """Write ``df`` as the next version; earlier versions stay readable."""
-        allv = self._all_versions()
-        nxt = (allv[-1] + 1) if allv else 1
-        target = f"{self.path}/v={nxt:06d}"
-        w = df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists")
-        if self.partition_by:
-            w = w.partitionBy(*self.partition_by)
-        w.parquet(target)
-        return target
-
-
-class PartitionedTable:
-    """A large history table partitioned by ``date_id``.
-
-    ``replace_partitions`` rewrites only the partitions present in its input.
-    The new partition contents are first written to a staging folder, which
-    cuts the lineage back to the table itself; only then are they published
-    with dynamic partition overwrite.  A failed publish can be repeated from
-    the staged copy.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_col: str = "date_id"):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.partition_col = partition_col
-
-    def exists(self) -> bool:
-        return fs.exists(self.spark, f"{self.path}/_CREATED")
-
-    def read(self) -> DataFrame:
-        if not self.exists():
-            return empty(self.spark, self.schema)
-        return (
-            self.spark.read.schema(self.schema)
-            .option("basePath", self.path)
-            .parquet(self.path)
-            .select(*[f.name for f in self.schema.fields])
-        )
-
-    def _write(self, df: DataFrame, path: str, mode: str) -> None:
-        cols = [f.name for f in self.schema.fields]
-        # Range partitioning by (week, store, dept) keeps a task's output to
-        # one or two weeks while splitting a heavy week over several tasks.
-        (
-            df.select(*cols)
-            .repartitionByRange(self.partition_col, "store_id", "dept_id")
-            .write.mode(mode)
-            .partitionBy(self.partition_col)
-            .parquet(path)
-        )
-
-    def create(self, df: DataFrame) -> None:
-        """First run: create the table from ``df``; the marker is written once the data committed."""
-        self._write(df, self.path, "overwrite")
-        fs.write_text(self.spark, f"{self.path}/_CREATED", "")
-
-    def replace_partitions(self, df: DataFrame, staging_dir: str) -> None:
-        """Replace exactly the partitions that occur in ``df``."""
-        self._write(df, staging_dir, "errorifexists")
-        staged = (
-            self.spark.read.schema(self.schema)
-            .option("basePath", staging_dir)
-            .parquet(staging_dir)
-            .select(*[f.name for f in self.schema.fields])
-        )
-        prev = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            self._write(staged, self.path, "overwrite")
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-
-
-def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    return df.select(col).where(F.col(col).isNotNull()).distinct()
