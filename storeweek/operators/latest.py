@@ -148,3 +148,25 @@ def conflicting_source_keys(raw_sales: DataFrame) -> DataFrame:
         F.col("lines").cast("bigint"),
         F.col("distinct_versions").cast("bigint"),
     )
+
+
+SALES_KEY = ["store_id", "dept_id", "sales_date"]
+
+
+def changed_sales(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How two states of the current sales differ: one row per key that was added, removed or changed."""
+    old = before.select(*SALES_KEY, F.struct("weekly_sales", "is_holiday").alias("old"))
+    new = after.select(*SALES_KEY, F.struct("weekly_sales", "is_holiday").alias("new"))
+    effect = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return (
+        old.join(new, SALES_KEY, "full")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(
+            *SALES_KEY,
+            effect.alias("effect"),
+            F.col("old.weekly_sales").alias("old_weekly_sales"),
+            F.col("new.weekly_sales").alias("new_weekly_sales"),
+            F.col("old.is_holiday").alias("old_is_holiday"),
+            F.col("new.is_holiday").alias("new_is_holiday"),
+        )
+    )

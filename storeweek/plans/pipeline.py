@@ -125,6 +125,21 @@ class Warehouse:
         c.append("quarantine", reduce(DataFrame.unionByName, rejected))
         c.append("load_record", reduce(DataFrame.unionByName, record))
 
+    def replace_files(self, lines: DataFrame, landing_files: DataFrame, feed: str, loaded_at: dt.datetime) -> DataFrame:
+        """Load files that were sent again under a loaded name in place of their old rows; returns their paths.
+
+        Only those folders of the raw table are written anew that hold such rows.
+        """
+        with self.catalog.change() as c:
+            record, table = c.read("load_record"), S.RAW_TABLE_OF_FEED[feed]
+            loaded = record.where(F.col("feed") == feed).select("path")
+            sent = landing_files.where("length > 0").select("path").distinct()
+            again = c.aside(sent.join(loaded, "path", "left_semi").join(lines.select("path"), "path", "left_semi"))
+            c.drop_rows(table, again.select(F.col("path").alias("_source_file")))
+            c.drop_rows("load_record", again.select(F.lit(feed).alias("feed"), "path"))
+            self.load_files(c, lines, {feed: again}, loaded_at)
+        return self.spark.createDataFrame(again.collect(), again.schema)  # names of files
+
     def ingest_twice(self, landing_lines: DataFrame, landing_files: DataFrame, loaded_at: dt.datetime) -> DataFrame:
         """Load the pending files, load again, and count per feed what each load added.
 

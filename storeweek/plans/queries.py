@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeweek import schemas as S
+from storeweek.functions import date_key
 from storeweek.operators import latest, quality, scd
-from storeweek.plans import marts, pipeline, recovery, reports, staging
+from storeweek.operators.regression import effects_within_groups
+from storeweek.plans import forecast, marts, pipeline, recovery, reports, staging
 from storeweek.plans.timeline import Runs, SourceTimeline, fact_as_of, snapshot_as_of
 from storeweek.session import configure, new_work_dir
 from storeweek.sources import landing
@@ -289,6 +291,24 @@ def sales_by_store_type(spark, folder):
     return reports.sales_by_store_type(current, tl.dim_store_history(i.raw_stores), tl.dim_date_history())
 
 
+def sales_condition_effects(spark, folder):
+    """How a department's weekly sales move with each store-week condition, the others held fixed."""
+    known = ["store_weekly_sales", "store_temperature", "fuel_price", "cpi", "unemployment"]
+    source = sales_enriched(spark, folder).dropna(subset=known).fillna(0)  # no markdown that week
+    effects, n = effects_within_groups(source, "store_weekly_sales", S.FEATURE_MEASURES, ["store_id", "dept_id"])
+    rows = [(c, effects[i] if effects else None, n) for i, c in enumerate(S.FEATURE_MEASURES)]
+    return spark.createDataFrame(rows, "condition string, coefficient double, rows_used bigint")
+
+
+def forecast_weekly_sales(spark, folder):
+    """The last weeks' sales beside their forecasts; the model and the coming weeks' forecasts are written too."""
+    i = Inputs(spark, folder)
+    work = new_work_dir(i.spark, "forecast")
+    sales = pipeline.stored(latest.latest_sales(i.raw_sales), f"{work}/sales")
+    found = forecast.forecast_proven(sales, work)
+    return found.select("store_id", "dept_id", date_key("sales_date").alias("date_id"), F.col("weekly_sales").alias("actual_sales"), "forecast_sales")
+
+
 def holiday_flag_conflicts(spark, folder):
     return reports.holiday_flag_conflicts(latest.latest_sales(Inputs(spark, folder).raw_sales))
 
@@ -502,6 +522,24 @@ def landing_load_record(spark, folder):
     return wh.read("load_record")
 
 
+def replace_resent_sales_files(spark, folder):
+    """Replace the rows of sales files that were sent again, and show every sale that this changes.
+
+    Only keys that such a file held before or holds now can differ, so the
+    current sales are compared for those alone.
+    """
+    i = Inputs(spark, folder)
+    wh = _landing_warehouse(i, "resent")
+    before = wh.catalog.state()
+    again = wh.replace_files(i.table("landing_lines"), i.table("landing_files"), "sales", NEXT_LOAD_TS)
+    old, new = wh.read("raw_sales", before), wh.read("raw_sales")
+    files = again.select(F.col("path").alias("_source_file"))
+    key = ["store", "dept", "date"]
+    keys = old.join(files, "_source_file", "left_semi").select(key).unionByName(new.join(files, "_source_file", "left_semi").select(key))
+    keys = pipeline.stored(keys.distinct(), f"{new_work_dir(i.spark, 'resent-keys')}/keys")
+    return latest.changed_sales(*(latest.latest_sales(t.join(keys, key, "left_semi")) for t in (old, new)))
+
+
 def ingest_rerun_idempotence(spark, folder):
     i = Inputs(spark, folder)
     wh = _landing_warehouse(i, "load-twice")
