@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -64,6 +66,63 @@ def test_a_stretch_of_words_may_vary(docs_of):
     assert ["offer" in r.text for r in sorted(got)] == [True, False, False, False, False]
 
 
+def test_fields_in_short_lines_are_found(docs_of):
+    """Both the names, which are made up, and the sections vary."""
+    names = [f"{a} {b}" for a in "ann bo cy di ed fay gus hal".split() for b in "lee chan dunn evans fox gray hill".split()]
+    lines = {i: f"Posted by {x} in {['sports', 'travel', 'city'][i % 3]} section" for i, x in enumerate(names)}
+    other = {i: f"Posted by {prose(i, 5)}" for i in range(len(names))}
+    texts = {i: f"{prose(i, 20)}\n{lines[i]}\n{other[i]}" for i in lines}
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs_of(texts)).collect()}
+    assert got == {i: x if i == 0 else f"{prose(i, 20)}\n{other[i]}" for i, x in texts.items()}
+
+
+def templates_of(texts: dict[int, str]) -> dict[str, int]:
+    """Lines that fit a recurring template, and the first text with it, by the rules of the operator."""
+    first = {}
+    for i in sorted(texts):
+        for line in texts[i].split("\n"):
+            first.setdefault(tuple(line.split()), i)
+    leaves = {}
+    for line in first:
+        if len(line) > 2:
+            leaves.setdefault((len(line), line[:2]), []).append(line)
+    fits = {}
+    for leaf, lines in leaves.items():
+        counts = Counter((at, w) for line in lines for at, w in enumerate(line[2:]))
+        for line in lines if len(lines) >= 3 else ():
+            known = sorted((c for x in enumerate(line[2:]) if (c := counts[x]) > 1), reverse=True)
+            middle = (len(line) - 1) // 2
+            half = known[middle - 1] if len(known) >= middle else len(lines) * 3
+            for least in (len(lines), half):
+                held = tuple(x for x in enumerate(line[2:]) if counts[x] > 1 and 2 * counts[x] >= least)
+                if held and 2 * (len(held) + 2) >= len(line):
+                    fits.setdefault((leaf, held), []).append(line)
+                    break
+    found = {}
+    for (_, held), lines in fits.items():
+        holders = {first[x] for x in lines}
+        if (len(holders) - 1) * (len(held) + 2) >= 40:
+            found |= {" ".join(x): min(holders) for x in lines}
+    return found
+
+
+def test_templates_equal_brute_force(docs_of):
+    draw = random.Random(8)
+    frames = ["so {} said {} on this day", "so {} went {} of {} day", "so mu {} and {} or {} ever since"]
+    texts = {i: "\n".join(draw.choice(frames).format(*draw.choices("ab cd ef gh ij kl mn op".split(), k=3)) for _ in range(3)) for i in range(40)}
+    found = templates_of(texts)
+    assert 0 < len(found) < len({x for t in texts.values() for x in t.split("\n")})
+    lines = Counter(x for t in texts.values() for x in set(t.split("\n")))
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs_of(texts)).collect()}
+    for i, text in texts.items():
+        left = got[i].split("\n")
+        for line in set(text.split("\n")):
+            if found.get(line, i) != i:
+                assert line not in left
+            elif lines[line] == 1:
+                assert line in left
+
+
 def test_a_broken_passage_counts_as_a_whole(docs_of):
     words = prose(500, 54).split()
     passage = "\n\n".join(" ".join(words[i : i + 9]) for i in range(0, 54, 9))
