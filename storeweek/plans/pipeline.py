@@ -125,6 +125,13 @@ class Warehouse:
         c.append("quarantine", reduce(DataFrame.unionByName, rejected))
         c.append("load_record", reduce(DataFrame.unionByName, record))
 
+    def load_export(self, lines: DataFrame, loaded_at: dt.datetime) -> None:
+        """Load every file of a full export, told by its lines alone."""
+        paths = lines.select("path").distinct()
+        with self.catalog.change() as c:
+            files = {feed: paths.where(landing.feed_of(F.col("path")) == feed) for feed in S.RAW_TABLE_OF_FEED}
+            self.load_files(c, lines, files, loaded_at)
+
     def replace_files(self, lines: DataFrame, landing_files: DataFrame, feed: str, loaded_at: dt.datetime) -> DataFrame:
         """Load files that were sent again under a loaded name in place of their old rows; returns their paths.
 
@@ -138,7 +145,8 @@ class Warehouse:
             c.drop_rows(table, again.select(F.col("path").alias("_source_file")))
             c.drop_rows("load_record", again.select(F.lit(feed).alias("feed"), "path"))
             self.load_files(c, lines, {feed: again}, loaded_at)
-        return self.spark.createDataFrame(again.collect(), again.schema)  # names of files
+            paths = again.collect()  # names of files; the table goes when the change is published
+        return self.spark.createDataFrame(paths, again.schema)
 
     def ingest_twice(self, landing_lines: DataFrame, landing_files: DataFrame, loaded_at: dt.datetime) -> DataFrame:
         """Load the pending files, load again, and count per feed what each load added.

@@ -19,6 +19,7 @@ from storeweek import schemas as S
 from storeweek.functions import date_key
 from storeweek.operators import latest, quality, scd
 from storeweek.operators.regression import effects_within_groups
+from storeweek.operators.screening import out_of_range
 from storeweek.plans import forecast, marts, pipeline, recovery, reports, staging
 from storeweek.plans.timeline import Runs, SourceTimeline, fact_as_of, snapshot_as_of
 from storeweek.session import configure, new_work_dir
@@ -309,6 +310,14 @@ def forecast_weekly_sales(spark, folder):
     return found.select("store_id", "dept_id", date_key("sales_date").alias("date_id"), F.col("weekly_sales").alias("actual_sales"), "forecast_sales")
 
 
+def year_over_year_sales(spark, folder):
+    return reports.year_over_year_sales(scd.current_versions(Inputs(spark, folder).history()))
+
+
+def sales_reporting_gaps(spark, folder):
+    return reports.reporting_gaps(Inputs(spark, folder).raw_sales)
+
+
 def holiday_flag_conflicts(spark, folder):
     return reports.holiday_flag_conflicts(latest.latest_sales(Inputs(spark, folder).raw_sales))
 
@@ -540,6 +549,31 @@ def replace_resent_sales_files(spark, folder):
     return latest.changed_sales(*(latest.latest_sales(t.join(keys, key, "left_semi")) for t in (old, new)))
 
 
+def warehouse_from_export(spark, folder):
+    """Load a full export into an empty warehouse, run its first build and report the sales of each store."""
+    i = Inputs(spark, folder)
+    wh = pipeline.Warehouse(i.spark, new_work_dir(i.spark, "from-export"))
+    wh.load_export(i.table("export_lines"), NEXT_LOAD_TS)
+    wh.build(NEXT_BUILD_TS)
+    return reports.sales_with_store_profile(wh.read("fact_sales"), wh.read("dim_date"), wh.read("dim_store"))
+
+
+def screen_pending_sales(spark, folder):
+    """Set pending sales lines with amounts far out of range aside for review, and load the others."""
+    i = Inputs(spark, folder)
+    parsed = landing.parse_pending(i.table("landing_lines"), i.table("landing_files"), i.loaded(), "sales", NEXT_LOAD_TS).where("reason is null")
+    parsed = pipeline.stored(parsed, f"{new_work_dir(i.spark, 'pending-lines')}/lines")
+    names = {"store": "store_id", "dept": "dept_id", "date": "sales_date", "isholiday": "is_holiday"}
+    found = out_of_range(parsed.withColumnsRenamed(names), latest.latest_sales(i.raw_sales))
+    found = found.select("path", "line_no", "store_id", "dept_id", "sales_date", "weekly_sales", "usual_sales", "history_weeks")
+    catalog = Catalog(i.spark, new_work_dir(i.spark, "screened"), {"raw_sales": S.RAW_SALES, "sales_review": found.schema})
+    with catalog.change() as c:
+        c.adopt("raw_sales", i.raw_paths()["raw_sales"])
+        c.append("sales_review", found)
+        c.append("raw_sales", landing.good_rows(parsed.join(c.read("sales_review"), ["path", "line_no"], "left_anti"), "sales"))
+    return catalog.read("sales_review")
+
+
 def ingest_rerun_idempotence(spark, folder):
     i = Inputs(spark, folder)
     wh = _landing_warehouse(i, "load-twice")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeweek import schemas as S
@@ -225,3 +225,78 @@ def load_to_run_assignment(raw_tables: dict[str, DataFrame], runs: Runs) -> Data
         "folder_date",
         (F.col("run_id").isNull() | (F.col("_run_date") > F.col("folder_date"))).alias("late"),
     )
+
+
+def year_over_year_sales(current: DataFrame) -> DataFrame:
+    """Each store's sales of a week beside those of 52 weeks earlier, and what the difference is made of.
+
+    ``current`` has one row per sales key.  Only weeks in which any store has
+    sales both times are compared.  Comparable departments have a row in both
+    weeks, added ones only in the later, dropped ones only in the earlier.
+    """
+    day = F.to_date(F.col("date_id").cast("string"), "yyyyMMdd")
+    sales = current.select("store_id", "dept_id", day.alias("week"), F.coalesce("store_weekly_sales", F.lit(0)).alias("amount"))
+    none = F.lit(None).cast(sales.schema["amount"].dataType)
+    now = sales.select("store_id", "dept_id", "week", F.col("amount").alias("now"), none.alias("ago"))
+    later = sales.select("store_id", "dept_id", F.date_add("week", 364).alias("week"), none.alias("now"), F.col("amount").alias("ago"))
+    departments = now.unionByName(later).groupBy("store_id", "dept_id", "week").agg(F.sum("now").alias("now"), F.sum("ago").alias("ago"))
+    weeks = departments.groupBy("week").agg(F.count("now").alias("a"), F.count("ago").alias("b")).where("a > 0 and b > 0").select("week")
+    both = F.col("now").isNotNull() & F.col("ago").isNotNull()
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("decimal(22,2)")
+
+    parts = departments.join(weeks, "week").groupBy("store_id", "week").agg(
+        total(F.col("now")).alias("sales"),
+        total(F.col("ago")).alias("year_ago_sales"),
+        total(F.when(both, F.col("now") - F.col("ago"))).alias("comparable_change"),
+        total(F.when(F.col("ago").isNull(), F.col("now"))).alias("added_sales"),
+        total(F.when(F.col("now").isNull(), F.col("ago"))).alias("dropped_sales"),
+        total(F.when(both, F.col("ago"))).alias("base"),
+    )
+    growth = F.when(F.col("base") != 0, F.col("comparable_change").cast("double") / F.col("base").cast("double"))
+    return parts.select("store_id", date_key("week").alias("date_id"), *parts.columns[2:-1], growth.alias("comparable_growth"))
+
+
+def reporting_gaps(raw_sales: DataFrame) -> DataFrame:
+    """Runs of business weeks in which a department reported nothing, between weeks in which it did.
+
+    ``store_silent_weeks`` counts those in which no department of the store
+    reported.  A week's number, and its number among the store's own reporting
+    weeks, tell by how much two reports are apart.
+    """
+    reports = raw_sales.select("store", "dept", "date").dropna().distinct()
+    of_store = reports.select("store", "date").distinct()
+    # One row per business week, 52 a year.
+    weeks = of_store.select("date").distinct().withColumn("week", F.row_number().over(Window.orderBy("date")))
+    numbered = of_store.join(F.broadcast(weeks), "date").withColumn("nth", F.row_number().over(Window.partitionBy("store").orderBy("date")))
+    after = Window.partitionBy("store", "dept").orderBy("date")
+    ahead = reports.join(numbered, ["store", "date"]).select(
+        "store", "dept", "week", "nth", F.lead("week").over(after).alias("next_week"), F.lead("nth").over(after).alias("next_nth")
+    )
+    gaps = ahead.where("next_week > week + 1").withColumn("missing", F.col("next_week") - F.col("week") - 1)
+    first = F.broadcast(weeks.select((F.col("week") - 1).alias("week"), F.col("date").alias("first_missing")))
+    last = F.broadcast(weeks.select((F.col("week") + 1).alias("next_week"), F.col("date").alias("last_missing")))
+    return gaps.join(first, "week").join(last, "next_week").select(
+        F.col("store").alias("store_id"),
+        F.col("dept").alias("dept_id"),
+        "first_missing",
+        "last_missing",
+        F.col("missing").cast("bigint").alias("missing_weeks"),
+        (F.col("missing") - (F.col("next_nth") - F.col("nth") - 1)).cast("bigint").alias("store_silent_weeks"),
+    )
+
+
+def sales_with_store_profile(fact: DataFrame, dim_date: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Total sales per store and holiday flag, with the rows behind them and the store's type and size."""
+    known = F.coalesce(*(F.col(c).cast("double") for c in S.FEATURE_MEASURES)).isNotNull()
+    per_week = fact.groupBy("store_id", "date_id").agg(
+        F.sum("store_weekly_sales").alias("sales"), F.count(F.lit(1)).alias("rows"), F.count_if(known).alias("known")
+    )
+    totals = per_week.join(dim_date.select("date_id", "is_holiday"), "date_id").groupBy("store_id", "is_holiday").agg(
+        F.sum("sales").cast("decimal(22,2)").alias("sum_sales"), F.sum("rows").alias("sales_rows"), F.sum("known").alias("condition_rows")
+    )
+    stores = dim_store.groupBy("store_id").agg(F.max("store_type").alias("store_type"), F.max("store_size").alias("store_size"))
+    return totals.join(stores, "store_id", "left").select(
+        "store_id", "is_holiday", "store_type", "store_size", "sum_sales", "sales_rows", "condition_rows"
+    )

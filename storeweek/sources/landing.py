@@ -2,6 +2,7 @@
 
 A landing file is comma-separated with one header line; fields bind by
 position, may be double-quoted, and both ``NA`` and the empty field mean NULL.
+A carriage return at a line's end isn't part of it.
 Lines arrive as rows ``(path, line_no, line)``.  Parsing is all built-in
 expressions (``from_csv``, ``try_cast``, regular expressions), so it runs in
 whole-stage code generation with no Python per line.
@@ -67,7 +68,8 @@ QUARANTINE = T.StructType(
     ]
 )
 
-_QUOTED = '"[^"]*+"'
+#: A whole field in double quotes, in which a doubled quote stands for one.
+_QUOTED = r'(^|,)"[^"]*+(?:""[^"]*+)*+"(?=,|$)'
 
 
 def feed_of(path: Column) -> Column:
@@ -75,9 +77,14 @@ def feed_of(path: Column) -> Column:
     return F.substring_index(path, "/", 1)
 
 
+def unquoted(line: Column) -> Column:
+    """The line with each quoted field replaced by a letter; quotes that never close or end within a field stay."""
+    return F.when(line.contains('"'), F.regexp_replace(line, _QUOTED, "$1q")).otherwise(line)
+
+
 def field_count(line: Column) -> Column:
-    """Number of comma-separated fields, commas inside double quotes excluded."""
-    plain = F.regexp_replace(F.replace(line, F.lit('""'), F.lit("")), _QUOTED, "q")
+    """Number of comma-separated fields, commas inside quoted fields excluded."""
+    plain = unquoted(line)
     return F.length(plain) - F.length(F.replace(plain, F.lit(","), F.lit(""))) + 1
 
 
@@ -126,10 +133,12 @@ def parse_lines(lines: DataFrame, feed: str, loaded_at: dt.datetime) -> DataFram
     # The split runs inside a one-row generator: filters on the result (good
     # or bad line) are pushed down through projections with their aliases
     # inlined, which would otherwise re-run the CSV parse in every field check.
-    parsed = F.struct(split_fields(F.col("line"), n).alias("_f"), field_count(F.col("line")).alias("_nf"))
+    text = F.regexp_replace("line", "\r$", "")
+    open_quote = text.contains('"') & unquoted(text).rlike('(^|,)"')
+    parsed = F.struct(split_fields(text, n).alias("_f"), field_count(text).alias("_nf"), open_quote.alias("_open"))
     split = lines.select("path", "line_no", "line", F.inline(F.array(parsed)))
     texts = split.select(
-        "path", "line_no", "line", "_nf", *[_null_token(F.col(f"_f.c{i}")).alias(f"_r{i}") for i in range(1, n + 1)]
+        "path", "line_no", "line", "_nf", "_open", *[_null_token(F.col(f"_f.c{i}")).alias(f"_r{i}") for i in range(1, n + 1)]
     )
     schema = S.RAW_SCHEMAS[feed]
     typed = texts.select(
@@ -140,6 +149,7 @@ def parse_lines(lines: DataFrame, feed: str, loaded_at: dt.datetime) -> DataFram
         ],
     )
     problems = [F.when(F.col("_nf") != n, F.concat(F.lit(f"expected {n} fields, found "), F.col("_nf").cast("string")))]
+    problems.append(F.when(F.col("_open"), F.lit("a quote that doesn't end its field")))
     for i, fd in enumerate(fields, start=1):
         problems.append(F.when(F.col(f"_r{i}").isNotNull() & F.col(fd.name).isNull(), F.lit(f"bad {fd.name}")))
     reason = F.concat_ws("; ", *problems)

@@ -8,7 +8,8 @@ from decimal import Decimal as D
 import pytest
 
 from storeweek import schemas as S
-from storeweek.plans import recovery
+from storeweek.operators import latest
+from storeweek.plans import recovery, reports
 from storeweek.plans.pipeline import TABLES, BuildFailed, Warehouse
 from storeweek.sources import landing
 from storeweek.sources.catalog import Catalog, differences
@@ -188,3 +189,44 @@ def test_lines_of_a_large_file_are_numbered_across_its_parts(spark, tmp_path, in
     assert bad == {(i + 1, lines[i]) for i in range(50, 2001, 50)}
     assert warehouse.read("raw_sales").where("_source_file like '%large%'").count() == 1960
     assert landing.ingest_backlog(spark, spark.createDataFrame([("sales/large.csv", 1, MONDAY)], S.LANDING_FILES), warehouse.read("load_record")).where("pending_files > 0").isEmpty()
+
+
+def test_files_sent_again_replace_their_rows(spark, tmp_path, inputs):
+    raw, _, files = inputs
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), raw)
+    held = [(1, 1, WEEKS[0], D(77), False, dt.datetime(2020, 2, 1), "sales/old.csv")]
+    with warehouse.catalog.change() as c:
+        c.append("raw_sales", spark.createDataFrame(held, S.RAW_SALES))
+    again = ["header", f"1,2,{WEEKS[0]},5,FALSE", "1,2,never,5,FALSE"]
+    lines = spark.createDataFrame([("sales/a.csv", i, x) for i, x in enumerate(again, 1)], S.LANDING_LINES)
+    sent = files.unionByName(spark.createDataFrame([("sales/a.csv", 9, MONDAY)], S.LANDING_FILES))
+    before = latest.latest_sales(warehouse.read("raw_sales")).collect()
+    assert [r.path for r in warehouse.replace_files(lines, sent, "sales", MONDAY).collect()] == ["sales/a.csv"]
+    after = latest.latest_sales(warehouse.read("raw_sales"))
+    # The first key falls back to what an older file says; all others but one are gone.
+    assert {(r.store_id, r.dept_id, r.weekly_sales) for r in after.collect()} == {(1, 1, D(77)), (1, 2, D(5))}
+    effects = latest.changed_sales(spark.createDataFrame(before, after.schema), after).groupBy("effect").count().collect()
+    assert {tuple(r) for r in effects} == {("changed", 2), ("removed", 6)}
+    assert warehouse.read("quarantine").count() == 1
+
+
+@pytest.mark.parametrize("quoted", [False, True])
+def test_an_export_loads_alike_with_and_without_quotes(spark, tmp_path, quoted):
+    """The export is made up for the test, bad lines included."""
+
+    def line(*fields: str) -> str:
+        return ",".join(f'"{x}"' if quoted else x for x in fields) + ("\r" if quoted else "")
+
+    export = {
+        "stores/s.csv": ["header", '1,"A, ""old""",70', line("2", "NA", "")],
+        "sales/s.csv": ["header", line("1", "1", "2020-02-28", "1000.5", "TRUE"), line("2", "1", "2020-02-28", "7", "TRUE"), line("2", "1", "2020-03-06", "NA", "FALSE")]
+        + ['1,1,2020-02-28,"1,000.5",TRUE', '1,1,2020-02-28,"9,TRUE', '1,"1"1,2020-02-28,9,TRUE', '"1,1,2020-02-28,9,TRUE"', ""],
+        "features/s.csv": ["header", line("2", "2020-02-28", "40", *["NA"] * 8, "TRUE")],
+    }
+    rows = [(p, i, x) for p, some in export.items() for i, x in enumerate(some, 1)]
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.load_export(spark.createDataFrame(rows, S.LANDING_LINES), MONDAY)
+    assert {r.line_no for r in warehouse.read("quarantine").collect()} == {5, 6, 7, 8, 9}
+    warehouse.build(MONDAY)
+    found = reports.sales_with_store_profile(*(warehouse.read(t) for t in ("fact_sales", "dim_date", "dim_store")))
+    assert {tuple(r) for r in found.collect()} == {(1, True, 'A, "old"', 70, D("1000.5"), 1, 0), (2, True, None, None, D(7), 1, 1), (2, False, None, None, None, 1, 0)}
