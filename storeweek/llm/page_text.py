@@ -1,7 +1,8 @@
 """The visible text of web pages, laid out as a reader sees it.
 
-A builder keeps the stack of open elements, closing those whose end tags HTML
-lets authors leave out.  Elements that are not shown are skipped whole.  Blocks
+A scanner goes through the page once; as in browsers, a tag or comment that
+never ends takes the rest of the page with it.  A builder keeps the stack of
+open elements, closing those whose end tags HTML lets authors leave out.  Elements that are not shown are skipped whole.  Blocks
 stand on lines of their own with the spacing of their margins, list items keep
 their markers and depth, and the cells of a table line up in columns.
 """
@@ -9,16 +10,18 @@ their markers and depth, and the cells of a table line up in columns.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("head script style template noscript title iframe object video audio canvas datalist annotation annotation-xml mphantom".split())
+HIDDEN = frozenset("head script style template noscript title iframe object video audio canvas datalist noembed noframes annotation annotation-xml mphantom".split())
 #: Parts of a drawing that aren't shown where they stand.
 UNDRAWN = frozenset("defs symbol clippath mask pattern marker desc metadata".split())
 #: What may stand in a head; anything else ends it, as authors may leave out its end tag.
@@ -43,6 +46,12 @@ WALLS = frozenset(("table", "td", "th", "caption", "foreignobject"))
 MAX_DEPTH = 512
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 _SPACES = re.compile(r"[ \t\n\r\f]+")
+_MARKUP = re.compile(r"<(?=[a-zA-Z!?]|/.)", re.S)
+_NAME = re.compile(r"[a-zA-Z][^ \t\n\r\f/>]*+")
+_BETWEEN = re.compile(r"[ \t\n\r\f/]*+")
+_ATTRIBUTE = re.compile(r"""([^ \t\n\r\f/>][^ \t\n\r\f/>=]*+)(?:[ \t\n\r\f]*+=[ \t\n\r\f]*+("[^"]*+"?|'[^']*+'?|[^ \t\n\r\f>]*+))?""")
+#: Elements that hold text up to their end tag, whatever it looks like.
+_ENDS = {x: re.compile(f"</{x}(?=[ \\t\\n\\r\\f/>])", re.I) for x in "script style title textarea iframe noembed noframes xmp".split()}
 
 
 @dataclass
@@ -93,6 +102,14 @@ class Box:
         return self.lines
 
 
+class Cell(NamedTuple):
+    """A table cell's lines, and how many columns and rows it spans."""
+
+    lines: list[str]
+    across: int = 1
+    down: int = 1
+
+
 @dataclass
 class Element:
     tag: str
@@ -100,23 +117,68 @@ class Element:
     exact: bool
     box: Box
     items: int | None = None
-    rows: list[list[tuple[list[str], int]]] | None = None
-    span: int = 1
+    rows: list[list[Cell]] | None = None
+    across: int = 1
+    down: int = 1
     #: Nothing around it hides it; of a drawing, only text elements show their text.
     seen: bool = True
     drawing: bool = False
 
 
-class PageRenderer(HTMLParser):
-    """Feed it a page, then ask for ``text()``."""
+def _number(text: str | None, most: int) -> int:
+    return max(1, min(most, int(text))) if re.fullmatch(r"[0-9]{1,6}", text or "") else 1
+
+
+class PageRenderer:
+    """Let it read a page, then ask for ``text()``."""
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.stack = [Element("", True, False, Box())]
-        self.too_deep = 0
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        return self.parse_bogus_comment(i, report)
+    def read(self, page: str) -> None:
+        at = 0
+        while found := _MARKUP.search(page, at):
+            if found.start() > at:
+                self.handle_data(unescape(page[at : found.start()]))
+            at = self._markup(page, found.start())
+        if at < len(page):
+            self.handle_data(unescape(page[at:]))
+
+    def _markup(self, page: str, at: int) -> int:
+        """Read the tag or comment at ``at``; returns where the next text begins."""
+        ending = page[at + 1] == "/"
+        name = _NAME.match(page, at + 1 + ending)
+        if name is None:
+            if page.startswith("<!--", at):
+                end = re.compile("-?>").match(page, at + 4) or re.compile("--!?>").search(page, at + 4)
+                return end.end() if end else len(page)
+            return page.find(">", at) + 1 or len(page)
+        tag, at, given = name[0].lower(), name.end(), {}
+        while True:
+            between = _BETWEEN.match(page, at)
+            at = between.end()
+            if at == len(page):
+                return at
+            if page[at] == ">":
+                break
+            attribute = _ATTRIBUTE.match(page, at)
+            at, value = attribute.end(), attribute[2]
+            if value and value[0] in "\"'":
+                value = value[1:].removesuffix(value[0])
+            given.setdefault(attribute[1].lower(), unescape(value) if value else value)
+        at += 1
+        if ending:
+            self.handle_endtag(tag)
+            return at
+        drawn = self.stack[-1].drawing
+        (self.handle_startendtag if between[0].endswith("/") else self.handle_starttag)(tag, given)
+        if tag in _ENDS and not drawn:
+            end = _ENDS[tag].search(page, at)
+            stop = end.start() if end else len(page)
+            if tag not in HIDDEN and stop > at:
+                self.handle_data(unescape(page[at:stop]) if tag == "textarea" else page[at:stop])
+            return stop
+        return at
 
     def handle_data(self, data: str) -> None:
         if self.stack[-1].tag == "head" and data.strip(" \t\n\r\f"):
@@ -125,14 +187,14 @@ class PageRenderer(HTMLParser):
         if top.shown and not (top.rows is not None and not data.strip()):
             top.box.write(data, top.exact)
 
-    def handle_startendtag(self, tag: str, attrs) -> None:
+    def handle_startendtag(self, tag: str, given: dict[str, str | None]) -> None:
         above = self.stack[-1]
-        self.handle_starttag(tag, attrs)
+        self.handle_starttag(tag, given)
         new = self.stack[-1]
         if new is not above and tag not in VOID and (above.drawing or new.drawing or self._open("math", WALLS)):
             self._close()
 
-    def handle_starttag(self, tag: str, attrs) -> None:
+    def handle_starttag(self, tag: str, given: dict[str, str | None]) -> None:
         if self.stack[-1].tag == "head" and tag not in IN_HEAD:
             self._close()
         if tag in BLOCKS and tag != "html" and tag != "body":
@@ -143,7 +205,6 @@ class PageRenderer(HTMLParser):
             self._imply(*CLOSES[tag])
         elif tag == "body" and self._open("head", set()):
             self._close_to("head")
-        given = dict(attrs)
         above = self.stack[-1]
         seen = above.seen and tag not in HIDDEN and "hidden" not in given and not _UNSEEN.search(given.get("style") or "") and not (tag == "dialog" and "open" not in given)
         if above.drawing:
@@ -171,8 +232,7 @@ class PageRenderer(HTMLParser):
             new.rows = []
         elif tag in ("td", "th", "li"):
             new.box = Box()
-            span = given.get("colspan") or ""
-            new.span = max(1, min(1000, int(span))) if re.fullmatch(r"\d{1,4}", span) else 1
+            new.across, new.down = _number(given.get("colspan"), 1000), _number(given.get("rowspan"), 65534)
         self.stack.append(new)
         if tag == "tr" and shown and (table := self._table()) is not None:
             table.rows.append([])
@@ -181,7 +241,7 @@ class PageRenderer(HTMLParser):
         if tag == "p" and not self._open("p", WALLS):
             self.stack[-1].box.block(1) if self.stack[-1].shown else None
         elif tag == "br":
-            self.handle_starttag("br", [])
+            self.handle_starttag("br", {})
         elif self._open(tag, WALLS - {tag} if tag not in ("tr", "tbody", "thead", "tfoot", "table") else {"table"} - {tag}):
             self._close_to(tag)
 
@@ -226,7 +286,7 @@ class PageRenderer(HTMLParser):
             else:
                 if not table.rows:
                     table.rows.append([])
-                table.rows[-1].append((old.box.done(), old.span))
+                table.rows[-1].append(Cell(old.box.done(), old.across, old.down))
         elif old.tag == "li":
             owner = next((x for x in reversed(self.stack) if x.items is not None), None)
             mark = "- "
@@ -250,30 +310,56 @@ class PageRenderer(HTMLParser):
             box._add(((rest if i else first) + line) if line else "")
 
     def text(self) -> str:
-        self.close()
         while len(self.stack) > 1:
             self._close()
         return "\n".join(self.stack[0].box.done()).strip("\n")
 
 
-def table_lines(rows: list[list[tuple[list[str], int]]]) -> list[str]:
-    """Rows of (cell lines, columns spanned) as text with aligned columns."""
-    widths: dict[int, int] = {}
-    for row in rows:
-        at = 0
-        for lines, span in row:
-            if span == 1:
-                widths[at] = max(widths.get(at, 0), *map(len, lines), 0)
-            at += span
+def placed(rows: list[list[Cell]]) -> list[list[tuple[int, int, list[str]]]]:
+    """Each cell's first column, the one after its last, and its lines; cells of rows above may still take up columns."""
+    out, above = [], []
+    for number, row in enumerate(rows):
+        above = [x for x in above if x[2] > number]
+        at, held, new, cells = 0, iter(above), [], []
+        taken = next(held, None)
+        for cell in row:
+            while taken and taken[0] <= at:
+                at, taken = max(at, taken[1]), next(held, None)
+            cells.append((at, at + cell.across, cell.lines))
+            if cell.down > 1:
+                if new and new[-1][1:] == (at, number + cell.down):
+                    new[-1] = (new[-1][0], at + cell.across, number + cell.down)
+                else:
+                    new.append((at, at + cell.across, number + cell.down))
+            at += cell.across
+        above = sorted(above + new) if new else above
+        out.append(cells)
+    return out
+
+
+def table_lines(rows: list[list[Cell]]) -> list[str]:
+    """The rows of a table as text with aligned columns."""
+    table = placed(rows)
+    # Only columns in which a cell begins take up room.
+    begins = sorted({first for row in table for first, _, _ in row})
+    widths = [0] * len(begins)
+    for row in table:
+        for first, end, lines in row:
+            column = bisect_left(begins, first)
+            if bisect_left(begins, end) == column + 1:
+                widths[column] = max(widths[column], *map(len, lines), 0)
+    left = [0]
+    for width in widths:
+        left.append(left[-1] + width + 2)
     out = []
-    for row in rows:
-        for k in range(max((len(lines) for lines, _ in row), default=0)):
-            line, at, due = [], 0, 0
-            for lines, span in row:
-                text = lines[k] if k < len(lines) else ""
-                due = sum(widths.get(i, 0) + 2 for i in range(at, at + span))
-                line.append(text.ljust(due - 2) + "  ")
-                at += span
+    for row in table:
+        for k in range(max((len(lines) for _, _, lines in row), default=0)):
+            line, size = [], 0
+            for first, _, lines in row:
+                if k < len(lines) and lines[k]:
+                    gap = max(left[bisect_left(begins, first)] - size, 2 if size else 0)
+                    line.append(" " * gap + lines[k])
+                    size += len(line[-1])
             out.append("".join(line).rstrip())
     return out
 
@@ -281,7 +367,7 @@ def table_lines(rows: list[list[tuple[list[str], int]]]) -> list[str]:
 def render(html: str | None) -> str:
     """The visible text of one page; a null page has none."""
     page = PageRenderer()
-    page.feed(html or "")
+    page.read(html or "")
     return page.text()
 
 

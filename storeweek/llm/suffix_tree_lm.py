@@ -10,7 +10,8 @@ with the tasks; all others are looked up by shuffles.
 
 Spelling alone undervalues words that the corpus has often, so a word's
 probability is the mean of what the tree gives its bytes and what a unigram
-word model with add-one smoothing gives it.  That model alone is also reported,
+word model with add-one smoothing gives it, in which unknown words share one
+place by their spelling, so that all chances add up to 1.  That model alone is also reported,
 as the yardstick.  Its vocabulary grows with the corpus and is never held in
 one place: frequent words (at most ``1 / FREQUENT`` of them can exist) travel
 with the tasks, all others are counted and looked up by shuffles.
@@ -23,6 +24,7 @@ each, and the end symbol.
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -300,8 +302,11 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     forms = forms.drop("runs").join(more, "form", "left").withColumn("word", F.when(F.col("seen").isNull(), F.col("word")).otherwise(F.col("form")))
     forms = forms.join(words, "word", "left")
     times = F.coalesce(F.pow(F.lit(10.0), "seen"), F.coalesce("n", F.lit(0)) + F.lit(1.0))
-    mean = F.log10((times / 10**slots + F.pow(F.lit(10.0), F.col("spelled").cast("double") + F.coalesce("more", F.lit(0.0)))) / 2)
     new = F.col("seen").isNull()
+    spelled = F.col("spelled").cast("double") + F.coalesce("more", F.lit(0.0))
+    known = F.log10((times / 10**slots + F.pow(F.lit(10.0), spelled)) / 2)
+    # Unknown words share the one place that the word model has for them, by their spelling.
+    mean = F.when(new & F.col("n").isNull(), spelled + math.log10((10**-slots + 1) / 2)).otherwise(known)
     forms = forms.select("form", (new & F.col("n").isNotNull()).cast("int").alias("hits"), F.when(new, F.log10(times)).otherwise(0.0).alias("value"), mean.alias("score"))
     rare = rare.select("same", "form").join(forms, "form").groupBy("same").agg(*[F.sum(c).alias(c) for c in ("hits", "value", "score")])
     copies = scored.groupBy("same").agg(F.count("*").alias("copies"))  # each copy of a text has added its words

@@ -33,6 +33,10 @@ BLOCK_BYTES = 8192
 SHARD_TOKENS = 1 << 20
 CACHED_PIECES = 1_000_000
 END_ID = 0
+#: How byte-level vocabularies write a space.
+SPACE_BYTE = "Ġ"
+#: Words that are encoded as one text.
+JOINED = 500
 
 _HEAD = struct.Struct("<4sBQI")
 _MAGIC = b"WVM1"
@@ -168,10 +172,24 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes | None] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._spaced = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self._spaced[[i for x, i in vocabulary.items() if x.startswith(SPACE_BYTE)]] = True
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", x.ids).tobytes() for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word after a space: many are encoded as one text, in which only words' first ids begin with a space."""
+        groups = [words[i : i + JOINED] for i in range(0, len(words), JOINED)]
+        for group, ids in zip(groups, self._ids(["".join(f" {x}" for x in g) for g in groups]), strict=True):
+            begins = np.flatnonzero(self._spaced[np.frombuffer(ids, np.uint32)])
+            if len(begins) == len(group) and begins[0] == 0:
+                cuts = [*(4 * begins).tolist(), len(ids)]
+                yield from (ids[a:b] for a, b in pairwise(cuts))
+            else:  # a symbol of the tokenizer's own took a space
+                yield from self._ids([f" {x}" for x in group])
+
     def _learn(self, pieces: set[str]) -> None:
         """Note the ids of texts that follow a space; those that start with white space, or are empty, have none of their own."""
         known, marked, words = self._known, [], set()
@@ -185,7 +203,7 @@ class TextEncoder:
             else:
                 words.add(x)
         new = list(words.difference(known))
-        known.update(zip(new, self._ids([" " + x for x in new]), strict=True))
+        known.update(zip(new, self._word_ids(new), strict=True))
         ends = list({x for _, _, x in marked})
         end = dict(zip(ends, self._ids(ends), strict=True))
         for x, word, marks in marked:

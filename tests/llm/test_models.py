@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import re
+import time
 from collections import Counter
 
+import pytest
 from made_text import prose
 from pyspark.sql import functions as F
 
@@ -66,7 +68,7 @@ def test_decision_list_drops_junk_only(spark, docs_of):
 
 
 def test_language_model_scores(docs_of, odd):
-    texts = {i: prose(i, 80) for i in range(60)} | {70: None, 71: "Unheardof", 72: prose(1, 80)}
+    texts = {i: prose(i, 80) for i in range(60)} | {70: None, 71: "Unheardof", 72: prose(1, 80), 79: "qjxzv" * 60}
     got = {r.doc_id: r for r in suffix_tree_lm.score_texts(docs_of(texts), F.col("doc_id") % 7 == 2).collect()}
     tokens = {i: [*(x or "").lower().split(), "\n"] for i, x in texts.items()}
     counts = Counter(w for i, x in tokens.items() if i % 7 != 2 for w in x)
@@ -76,6 +78,7 @@ def test_language_model_scores(docs_of, odd):
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(x), sum(counts[w] > 0 for w in x), total)
         assert math.isclose(got[i].base_score, base, rel_tol=1e-9)
         assert got[i].score < 0
+    assert got[79].score < -100 < got[79].base_score  # an unknown word is as unlikely as its letters
     assert suffix_tree_lm.score_texts(odd, F.lit(False)).count() == odd.count()
     assert suffix_tree_lm.score_texts(odd, F.lit(True)).first().train_tokens == 0
     assert suffix_tree_lm.score_texts(odd.limit(0), F.lit(False)).count() == 0
@@ -136,6 +139,24 @@ def test_formulas_and_labels_of_drawings_are_text():
     assert page_text.render("<div hidden><svg><text>no</text></svg><math><mi>no</mi></math></div>") == ""
 
 
+def test_cells_that_span_rows_keep_their_columns():
+    table = "<table><tr><td rowspan=2>both<td>a<td>1<tr><td>bb<td>2<tr><td colspan=2>wide<td>3</table>"
+    assert page_text.render(table) == "both  a   1\n      bb  2\nwide      3"
+
+
+@pytest.mark.parametrize("part", ["<a ", "<!-- ", "<a b='", "</a ", "<!x ", "<script>", "<td rowspan=9 colspan=900>x", "&am", "<p><b>", "< ", "<textarea>"])
+def test_long_broken_pages_take_seconds(part):
+    """Markup made up for the test, most of which never ends."""
+    before = time.process_time()
+    assert page_text.render("<p>text" + part * (1_000_000 // len(part))).startswith("text")
+    assert time.process_time() - before < 20
+
+
+def test_tags_are_read_as_browsers_do():
+    page = """a<!--> b<!-- > --!> c</> d<br/>e<img alt='x > "y"'>f<i title=">">g</i><textarea><b>&lt;</textarea><?x?>1 < 2 <3 &amp;&eacute;"""
+    assert page_text.render(page) == 'a b c d\nex > "y"fg<b><1 < 2 <3 &é'
+
+
 def test_odd_pages(spark):
     pages = {1: None, 2: "", 3: "<", 4: "<![if x]>a", 5: "<ul>" * 3000 + "deep", 6: "<td>a<td>b", 7: "</p></table>x"}
     got = dict(page_text.page_texts(spark.createDataFrame(list(pages.items()), "page_id long, html string")).collect())
