@@ -313,10 +313,13 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
     signed = written(rows.mapInArrow(sign, "doc_id bigint, text_key bigint, same bigint, bands array<bigint>, short binary"), "signatures")
     members = signed.select("doc_id", "text_key", "same")
-    classes = members.groupBy("same").agg(F.min("doc_id").alias("first"), F.min("text_key").alias("text_key"), F.count("*").alias("copies"))
+    one = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("id"), "text_key")).alias("one")
+    classes = members.groupBy("same").agg(F.min("doc_id").alias("first"), one, F.count("*").alias("copies"))
     roots = written(connected(_candidates(signed.dropDuplicates(["same"]), threshold)).withColumnRenamed("node", "same"), "candidate-groups")
-    wanted = roots.join(classes, "same").select("same", "root", "copies", "text_key")
-    texts = rows.select("text", "text_key").join(wanted, "text_key").dropDuplicates(["text_key"])
+    wanted = roots.join(classes, "same").select("same", "root", "copies", F.col("one.text_key").alias("key"), "one.id")
+    # By id too, so that the copies of one text don't meet in one task.
+    chosen = (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id"))
+    texts = rows.join(wanted, chosen).dropDuplicates(["same"])
     cut_rows = written(texts.mapInArrow(cut, "same bigint, root bigint, copies bigint, shingles binary"), "shingle-sets")
     return _labelled(members, classes, cut_rows, threshold)
 
@@ -342,6 +345,5 @@ def one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     found = similar_documents(docs, threshold)
     first = found.groupBy("group_key").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")).alias("first"))
     first = first.select(F.col("first.text_key").alias(key), F.col("first.doc_id").alias(kept_id))
-    keyed = docs.withColumn(key, F.xxhash64(F.coalesce("text", F.lit("")))).join(first, key)
-    kept = keyed.where(F.col("doc_id").cast("bigint").eqNullSafe(F.col(kept_id)))
-    return kept.dropDuplicates([key]).select(*docs.columns)
+    here = (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col(key)) & F.col("doc_id").cast("bigint").eqNullSafe(F.col(kept_id))
+    return docs.join(first, here).dropDuplicates([key]).select(*docs.columns)
