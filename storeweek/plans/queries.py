@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from storeweek import schemas as S
 from storeweek.functions import date_key
 from storeweek.operators import latest, quality, scd
+from storeweek.operators.likeness import most_alike
 from storeweek.operators.regression import effects_within_groups
 from storeweek.operators.screening import out_of_range
 from storeweek.plans import forecast, marts, pipeline, recovery, reports, staging
@@ -34,6 +35,8 @@ NEXT_LOAD_TS = dt.datetime(2024, 4, 29, 4, 0, 0)
 LOOKUP_STORE_ID = 1
 LOOKUP_DATE_ID = 20170106
 AS_OF_RUN_ID = 4
+# Stores to compare each store with.
+CONTROL_STORES = 5
 # The build whose snapshot step is left out, a fault for the reconciliation to find.
 SKIPPED_SNAPSHOT_RUN_ID = 4
 # The correction whose versions are followed through a rebuild.
@@ -318,6 +321,16 @@ def sales_reporting_gaps(spark, folder):
     return reports.reporting_gaps(Inputs(spark, folder).raw_sales)
 
 
+def control_stores(spark, folder):
+    """For each store, those whose weekly sales move most like its own, to judge changes in it against."""
+    sales = latest.latest_sales(Inputs(spark, folder).raw_sales)
+    weekly = sales.groupBy("store_id", "sales_date").agg(F.sum("weekly_sales").alias("sales"))
+    weekly = pipeline.stored(weekly, f"{new_work_dir(spark, 'store-weeks')}/sales")
+    return most_alike(weekly, "store_id", "sales_date", "sales", CONTROL_STORES).withColumnsRenamed(
+        {"other": "control_store_id", "common": "common_weeks"}
+    )
+
+
 def holiday_flag_conflicts(spark, folder):
     return reports.holiday_flag_conflicts(latest.latest_sales(Inputs(spark, folder).raw_sales))
 

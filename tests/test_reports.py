@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from storeweek import schemas as S
 from storeweek.operators import quality, scd
+from storeweek.operators.likeness import most_alike
 from storeweek.operators.regression import effects_within_groups
 from storeweek.operators.screening import out_of_range
 from storeweek.plans import forecast, marts, reports
@@ -152,3 +153,36 @@ def test_forecasts_use_earlier_weeks_only(spark, tmp_path):
         return {(r.store_id, r.dept_id, r.sales_date): r.forecast_sales for r in df.collect()}
 
     assert by_key(found) == pytest.approx(by_key(changed))
+
+
+@pytest.mark.parametrize("block", [4, 1000])
+def test_most_alike_stores_equal_brute_force(spark, block):
+    draw, start = np.random.default_rng(3), dt.date(2016, 1, 8)
+    season, sales = draw.normal(size=(3, 90)), {}
+    for store in range(14):
+        amounts = np.round(1000 * (store + 1) * (5 + season[store % 3] + draw.normal(size=90)), 2)
+        sales[store] = {w: float(amounts[w]) for w in range(90) if draw.random() < 0.9}
+    sales[14] = {w: 3 * x for w, x in sales[2].items()}
+    sales[15] = dict.fromkeys(range(90), 0.1)  # constant
+    sales[16] = {w: 1e9 if w < 20 else 0.1 + 0.01 * (w == 50) for w in range(90)}  # almost constant where store 17 has sales
+    sales[17] = {w: float(w % 7) for w in range(20, 90)}
+    sales[18] = {w: float(w % 5) for w in range(51)}  # too few weeks
+    want = {}
+    for a, of_a in sales.items():
+        for b, of_b in sales.items():
+            weeks = sorted(of_a.keys() & of_b.keys())
+            x, y = [of_a[w] for w in weeks], [of_b[w] for w in weeks]
+            if a != b and len(weeks) >= 52 and len(set(x)) > 1 and len(set(y)) > 1:
+                want.setdefault(a, []).append((-np.corrcoef(x, y)[0, 1], b, len(weeks)))
+    rows = [(s, start + dt.timedelta(weeks=w), x) for s, of in sales.items() for w, x in of.items()] + [(1, dt.date(2030, 1, 4), None)]
+    series = spark.createDataFrame(rows, "store bigint, week date, sales double")
+    got = {}
+    for r in most_alike(series, "store", "week", "sales", 5, block).orderBy("store", "rank").collect():
+        assert r.rank == len(got.setdefault(r.store, [])) + 1
+        got[r.store].append(r)
+    assert got.keys() == want.keys() and 17 in got and 15 not in got
+    for store, found in got.items():
+        best, exact = sorted(want[store])[:5], {b: (-x, n) for x, b, n in want[store]}
+        assert [r.likeness for r in found] == pytest.approx([-x for x, _, _ in best], abs=1e-6)
+        assert all((pytest.approx(r.likeness, abs=1e-6), r.common) == exact[r.other] for r in found)
+    assert most_alike(series.limit(0), "store", "week", "sales", 5).count() == 0
