@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -161,14 +163,29 @@ def scd2_close_changed(target: DataFrame, source: DataFrame, run_ts: dt.datetime
     )
 
 
+def _step(target: DataFrame, is_open: Column, closed: Mapping[str, Column], opened: DataFrame) -> DataFrame:
+    """Set ``closed`` in open rows whose measures changed, and add ``opened``'s row of every changed or new key.
+
+    One join: the source meets the open rows only, and older ones pass it.
+    """
+    t = target.withColumn("_open", is_open).alias("t")
+    s = opened.withColumn("_open", F.lit(True)).alias("s")
+    j = t.join(s, reduce(and_, [F.col(f"t.{k}") == F.col(f"s.{k}") for k in [*S.KEY, "_open"]]), "full")
+    old, new = F.col("t._open").isNotNull(), F.col("s._open").isNotNull()
+    changed = old & new & any_changed("t", "s", S.MEASURES)
+    kept = [(F.when(changed, closed[c]).otherwise(F.col(f"t.{c}")) if c in closed else F.col(f"t.{c}")).alias(c) for c in target.columns]
+    added = F.struct(*[F.col(f"s.{c}").alias(c) for c in target.columns])
+    return j.select(F.inline(F.array_compact(F.array(F.when(old, F.struct(*kept)), F.when(new & (~old | changed), added)))))
+
+
 def scd2_apply(target: DataFrame, source: DataFrame, run_ts: dt.datetime, check_source: bool = True) -> DataFrame:
     """One whole SCD2 step: close changed versions, then open a version
     for every source row whose key has no open version left."""
     if check_source:
         assert_unique_keys(source, S.KEY)
-    closed = scd2_close_changed(target, source, run_ts)
-    new_rows = open_version(anti_join_new_rows(source, closed), run_ts)
-    return closed.unionByName(new_rows)
+    closed = {"vrsn_end_date": run_date(run_ts), "update_date": run_stamp(run_ts)}
+    is_open = F.col("vrsn_end_date") == lit_date(S.OPEN_DATE)
+    return _step(target, is_open, closed, open_version(source, run_ts))
 
 
 def scd2_changes(target: DataFrame, source: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -203,31 +220,14 @@ def scd2_snapshot(target: DataFrame, source: DataFrame, run_ts: dt.datetime, che
     if check_source:
         assert_unique_keys(source, S.KEY)
     stamp = run_stamp(run_ts)
-    open_rows = target.where(F.col("valid_to").isNull()).select(*S.KEY, *S.MEASURES).alias("t")
-    s = source.select(*S.KEY, *S.MEASURES).alias("s")
-    changed = (
-        s.join(open_rows, [F.col(f"s.{k}") == F.col(f"t.{k}") for k in S.KEY], "inner")
-        .where(any_changed("t", "s", S.MEASURES))
-        .select(*[F.col(f"s.{k}").alias(k) for k in S.KEY], F.lit(True).alias("_chg"))
-    )
-    j = target.join(changed, S.KEY, "left")
-    close = F.coalesce(F.col("_chg"), F.lit(False)) & F.col("valid_to").isNull()
-    stepped = j.select(
-        *S.KEY,
-        *S.MEASURES,
-        "valid_from",
-        F.when(close, stamp).otherwise(F.col("valid_to")).alias("valid_to"),
-        "updated_at",
-    )
-    still_open = stepped.where(F.col("valid_to").isNull()).select(*S.KEY)
-    new_rows = source.join(still_open, S.KEY, "left_anti").select(
+    opened = source.select(
         *S.KEY,
         *S.MEASURES,
         stamp.alias("valid_from"),
         F.lit(None).cast("timestamp_ntz").alias("valid_to"),
         stamp.alias("updated_at"),
     )
-    return stepped.unionByName(new_rows)
+    return _step(target, F.col("valid_to").isNull(), {"valid_to": stamp}, opened)
 
 
 def snapshot_changes(target: DataFrame, source: DataFrame, run_ts: dt.datetime) -> DataFrame:

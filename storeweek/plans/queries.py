@@ -22,7 +22,7 @@ from storeweek.operators.likeness import most_alike
 from storeweek.operators.regression import effects_within_groups
 from storeweek.operators.screening import out_of_range
 from storeweek.plans import forecast, marts, pipeline, recovery, reports, staging
-from storeweek.plans.timeline import Runs, SourceTimeline, fact_as_of, snapshot_as_of
+from storeweek.plans.timeline import Runs, SourceTimeline
 from storeweek.session import configure, new_work_dir
 from storeweek.sources import landing
 from storeweek.sources.catalog import Catalog
@@ -96,6 +96,11 @@ class Inputs:
         """The timeline of sales alone, all that the dimensions need."""
         return SourceTimeline(self.raw_sales, self.raw_features.where(F.lit(False)), self.runs)
 
+    def timeline_until(self, builds: int) -> SourceTimeline:
+        """The timeline of the first ``builds`` builds; later loads are not read."""
+        runs = self.runs.prefix(builds)
+        return SourceTimeline(*(latest.visible_at(t, runs.stamps[-1]) for t in (self.raw_sales, self.raw_features)), runs)
+
     def history(self) -> DataFrame:
         return self.timeline.fact_history()
 
@@ -106,13 +111,17 @@ class Inputs:
             latest.latest_sales(self.raw_sales, t), latest.latest_features(self.raw_features, t)
         )
 
+    def stored_last_source(self) -> DataFrame:
+        """The same, written aside for a step that checks it before using it."""
+        return pipeline.stored(self.last_source(), f"{new_work_dir(self.spark, 'last-source')}/source")
+
     def target_before_last(self) -> DataFrame:
         """The versioned fact after every succeeded build except the last."""
-        return fact_as_of(self.history(), self.runs.stamps[-2]) if len(self.runs) > 1 else self._empty_fact()
+        return self.timeline_until(len(self.runs) - 1).fact_history() if len(self.runs) > 1 else self._empty_fact()
 
     def snapshot_before_last(self) -> DataFrame:
         if len(self.runs) > 1:
-            return snapshot_as_of(self.timeline.snapshot_history(), self.runs.stamps[-2])
+            return self.timeline_until(len(self.runs) - 1).snapshot_history()
         return self.spark.createDataFrame([], S.SALES_SNAPSHOT)
 
     def _empty_fact(self) -> DataFrame:
@@ -197,7 +206,7 @@ def closed_versions(spark, folder):
 
 def fact_as_of_run(spark, folder):
     i = Inputs(spark, folder)
-    return fact_as_of(i.history(), i.runs.stamps[i.runs.index_of(AS_OF_RUN_ID) - 1])
+    return i.timeline_until(i.runs.index_of(AS_OF_RUN_ID)).fact_history()
 
 
 def run_change_summary(spark, folder):
@@ -268,12 +277,12 @@ def scd2_close_changed(spark, folder):
 
 def scd2_apply_run(spark, folder):
     i = Inputs(spark, folder)
-    return scd.scd2_apply(i.target_before_last(), i.last_source(), i.runs.stamps[-1])
+    return scd.scd2_apply(i.target_before_last(), i.stored_last_source(), i.runs.stamps[-1])
 
 
 def snapshot_apply_run(spark, folder):
     i = Inputs(spark, folder)
-    return scd.scd2_snapshot(i.snapshot_before_last(), i.last_source(), i.runs.stamps[-1])
+    return scd.scd2_snapshot(i.snapshot_before_last(), i.stored_last_source(), i.runs.stamps[-1])
 
 
 # ---- reports --------------------------------------------------------------

@@ -478,15 +478,3 @@ def fact_as_of(history: DataFrame, as_of: dt.datetime) -> DataFrame:
         "insert_date",
         F.when(reopened, F.col("insert_date")).otherwise(F.col("update_date")).alias("update_date"),
     )
-
-
-def snapshot_as_of(history: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """The snapshot as it stood right after the build with clock ``as_of``."""
-    t = lit_ts(as_of)
-    return history.where(F.col("valid_from") <= t).select(
-        *S.KEY,
-        *S.MEASURES,
-        "valid_from",
-        F.when(F.col("valid_to") > t, F.lit(None).cast("timestamp_ntz")).otherwise(F.col("valid_to")).alias("valid_to"),
-        "updated_at",
-    )
