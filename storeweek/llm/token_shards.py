@@ -68,12 +68,14 @@ class WaveletMatrix:
         packed, ones = [], np.zeros((bits, blocks + 1), "<u4")
         now = ids.astype(np.uint16 if bits <= 16 else np.uint32)
         for level in range(bits):
-            bit = (now >> (bits - 1 - level) & 1).astype(bool)
-            plane = np.packbits(bit).tobytes()
-            packed += [press.compress(plane[i : i + BLOCK_BYTES]) for i in range(0, len(plane), BLOCK_BYTES)]
+            bit = (now & now.dtype.type(1 << (bits - 1 - level))) != 0
+            plane = np.packbits(bit)
+            starts = np.arange(0, len(plane), BLOCK_BYTES)
+            packed += [press.compress(plane[i : i + BLOCK_BYTES]) for i in starts]
             if size:
-                ones[level, 1:] = np.add.reduceat(bit, np.arange(0, size, 8 * BLOCK_BYTES), dtype=np.int64).cumsum()
-            now = np.concatenate([now[np.flatnonzero(~bit)], now[np.flatnonzero(bit)]])
+                ones[level, 1:] = np.add.reduceat(np.bitwise_count(plane), starts, dtype=np.int64).cumsum()
+            if level < bits - 1:
+                now = np.concatenate([now[np.flatnonzero(~bit)], now[np.flatnonzero(bit)]])
         lengths = np.array([len(x) for x in packed], "<u4")
         return b"".join([_HEAD.pack(_MAGIC, bits, size, blocks), lengths.tobytes(), ones.tobytes(), *packed])
 
