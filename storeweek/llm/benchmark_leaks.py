@@ -84,6 +84,8 @@ def aligned(window: str, text: str, most: int) -> tuple[int, int, int] | None:
     if (exact := text.find(window)) >= 0:
         return 0, exact, exact + len(window)
     width = len(text) - len(window) + most
+    if width < 0:  # the text ends too early
+        return None
     above = {j: (0, j) for j in range(min(width, len(text)) + 1)}
     for i, c in enumerate(window, 1):
         row: dict[int, tuple[int, int]] = {}
@@ -222,9 +224,10 @@ def _search(docs: DataFrame, finder: LeakFinder) -> DataFrame:
                 starts = np.cumsum([0] + [len(codes) + Q for codes, _ in read])
                 best: dict[tuple[int, int], tuple[int, int, int]] = {}
                 for item, start, end, cost in finder.find(run):
-                    doc = int(np.searchsorted(starts, start, "right")) - 1
+                    # A match may reach into the gaps around its text by the edits that it has, but not across them.
+                    doc = int(np.searchsorted(starts, (start + end) // 2, "right")) - 1
                     at = read[doc][1]
-                    first, last = int(at[min(start - starts[doc], len(at) - 1)]), int(at[min(end - starts[doc], len(at)) - 1]) + 1
+                    first, last = int(at[max(start - starts[doc], 0)]), int(at[min(end - starts[doc], len(at)) - 1]) + 1
                     a, b, c = best.get((doc, item), (first, last, cost))
                     best[doc, item] = (min(a, first), max(b, last), min(c, cost))
                 rows += [(lo + doc, item, *x) for (doc, item), x in best.items()]

@@ -177,6 +177,15 @@ def test_quotes_are_found_from_every_offset():
         assert finder.find(np.concatenate([around[:90], quote, around[90:]])), at
 
 
+def test_passages_cut_off_by_the_ends_of_texts(spark, docs_of):
+    passage = prose(1000, 40)
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    # Text 1 has no letters, text 2 begins within the passage, and text 3 ends before a window of it does.
+    docs = docs_of({1: "...", 2: f"{passage[1:]} {prose(1, 30)}", 3: f"{prose(2, 30)} {passage[:40]}"}).coalesce(1)
+    found = benchmark_leaks.find_leaks(docs, benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.start, r.end) for r in found] == [(2, 1, 0, len(passage) - 1)]
+
+
 def test_shards_keep_to_their_limit(spark, docs_of, tmp_path):
     rows = [(i, prose(i, 20)) for i in range(300)] + [(7, "same text " * 5)] * 200 + [(999, prose(3, 900)), (None, None)]
     docs = docs_of(rows)
