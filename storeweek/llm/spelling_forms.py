@@ -7,6 +7,9 @@ places are partitioned, and each way to leave out two partitions gives a
 signature: near words agree in one of them.  As anagrams agree in all, each
 signature also holds the word's first or second half, one of which a single
 edit leaves alone.  Words with an equal signature are joined and compared.
+
+A file of words is many times smaller than the same words in memory, so all joins
+are merge joins: a broadcast, chosen by the file's size, would fill the driver.
 """
 
 from __future__ import annotations
@@ -105,7 +108,7 @@ def near_pairs(words: DataFrame) -> DataFrame:
     # Of two words of one length, the lesser one is a; of others, the shorter one.
     once = F.col("longer") | (F.col("a") < F.col("b"))
     near = F.levenshtein("a", "b", 1) == 1
-    return short.join(other, "signature").where(once & near).select("a", "b").distinct()
+    return short.join(other.hint("merge"), "signature").where(once & near).select("a", "b").distinct()
 
 
 def group_spellings(docs: DataFrame, least_count: int = LEAST_COUNT) -> DataFrame:
@@ -123,12 +126,12 @@ def group_spellings(docs: DataFrame, least_count: int = LEAST_COUNT) -> DataFram
     words = written(word_counts(docs).where(frequent), "word-counts")
     pairs = near_pairs(words)
     pairs = pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p")).select(F.col("p.a").alias("word"), F.col("p.b").alias("near"))
-    counted = pairs.join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    counted = pairs.join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")).hint("merge"), "near")
     # The greatest count first; of equal ones the least word, found as a second aggregate below.
     most = counted.groupBy("word", "near_n").agg(F.min("near").alias("near"), F.count("*").alias("some"))
     best = most.groupBy("word").agg(F.sum("some").alias("n_near"), F.max_by("near", "near_n").alias("near"), F.max("near_n").alias("near_n"))
     is_form = F.col("near_n") >= TIMES * F.col("n")
-    forms = words.join(best, "word", "left").select(
+    forms = words.join(best.hint("merge"), "word", "left").select(
         "word",
         F.when(is_form, F.col("near")).alias("form"),
         "n",
@@ -137,7 +140,7 @@ def group_spellings(docs: DataFrame, least_count: int = LEAST_COUNT) -> DataFram
     )
     forms = written(forms, "spelling-forms")
     roots = _roots(forms.where("form is not null").select("word", F.col("form").alias("root")))
-    return forms.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return forms.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
 def _roots(links: DataFrame) -> DataFrame:
@@ -147,7 +150,7 @@ def _roots(links: DataFrame) -> DataFrame:
     """
     while True:
         onward = links.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        step = links.join(onward, "root", "left")
+        step = links.join(onward.hint("merge"), "root", "left")
         links = written(step.select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "spelling-roots")
         if links.where("moved").isEmpty():
             return links.drop("moved")

@@ -132,3 +132,10 @@ def test_spelling_forms_equal_brute_force(docs_of):
 
     got = {tuple(r) for r in spelling_forms.group_spellings(docs_of(texts)).collect()}
     assert got == {(w, form[w], root(w), n, len(others[w]), counts[form[w]] if form[w] else None) for w, n in counts.items()}
+
+
+def test_words_are_not_joined_through_the_driver(docs_of):
+    docs = docs_of({i: "colour color colours harbor harbour" for i in range(4)})
+    for found in (spelling_forms.near_pairs(spelling_forms.word_counts(docs)), spelling_forms.group_spellings(docs)):
+        found.collect()
+        assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
