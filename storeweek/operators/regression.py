@@ -16,15 +16,16 @@ def effects_within_groups(df: DataFrame, target: str, inputs: Sequence[str], gro
     """How ``target`` changes with each input, the others held fixed, and the number of rows.
 
     The groups' constants are swept out: what counts are the covariances within
-    each group, added up over the groups.  That is one aggregation, combined
-    before the shuffle; only the sums for each pair of columns reach the driver.
+    each group, added up over the groups.  That is one aggregation; only the sums for each pair of columns reach the driver.
     No effects are returned if the rows don't determine them.  The columns must
     hold no NULLs.
     """
     k = len(inputs)
     pairs = [(i, j) for i in range(k) for j in range(i, k + 1)]
     names = [*inputs, target]
-    numbers = df.select(*groups, *(F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(names)))
+    # A group has few rows beside its many sums, so rows travel, not partial sums.
+    together = df.select(*groups, *names).repartition(*groups)
+    numbers = together.select(*groups, *(F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(names)))
     within = [F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}_{j}") for i, j in pairs]
     per_group = numbers.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), *within)
     sums = per_group.agg(F.sum("n").alias("n"), *(F.sum(F.col("n") * F.col(f"c{i}_{j}")).alias(f"c{i}_{j}") for i, j in pairs)).first()
