@@ -122,15 +122,12 @@ def resent_sales_keys(raw_sales: DataFrame) -> DataFrame:
     """Sales keys loaded in more than one file, with their distinct amounts."""
     key = ["store", "dept", "date"]
     rows = raw_sales.where(F.col("store").isNotNull() & F.col("dept").isNotNull() & F.col("date").isNotNull())
-    # Pre-aggregate per key and file so repeats are combined map-side.
-    per_file = rows.groupBy(*key, "_source_file", "weekly_sales").agg(
-        F.min("_loaded_at").alias("_lo"), F.max("_loaded_at").alias("_hi")
-    )
-    agg = per_file.groupBy(*key).agg(
-        F.count_distinct("_source_file").alias("files"),
-        (F.count_distinct("weekly_sales") + F.max(F.col("weekly_sales").isNull().cast("int"))).alias("amounts"),
-        F.min("_lo").alias("first_loaded_at"),
-        F.max("_hi").alias("last_loaded_at"),
+    # A key's files and amounts are few; counting them as sets needs no further shuffle.
+    agg = rows.repartition(*key).groupBy(*key).agg(
+        F.size(F.collect_set("_source_file")).alias("files"),
+        (F.size(F.collect_set("weekly_sales")) + F.max(F.col("weekly_sales").isNull().cast("int"))).alias("amounts"),
+        F.min("_loaded_at").alias("first_loaded_at"),
+        F.max("_loaded_at").alias("last_loaded_at"),
     )
     return agg.where(F.col("files") > 1).select(
         *key,
