@@ -234,9 +234,12 @@ def year_over_year_sales(current: DataFrame) -> DataFrame:
     day = F.to_date(F.col("date_id").cast("string"), "yyyyMMdd")
     sales = current.select("store_id", "dept_id", day.alias("week"), F.coalesce("store_weekly_sales", F.lit(0)).alias("amount"))
     none = F.lit(None).cast(sales.schema["amount"].dataType)
-    now = sales.select("store_id", "dept_id", "week", F.col("amount").alias("now"), none.alias("ago"))
-    later = sales.select("store_id", "dept_id", F.date_add("week", 364).alias("week"), none.alias("now"), F.col("amount").alias("ago"))
-    departments = now.unionByName(later).groupBy("store_id", "dept_id", "week").agg(F.sum("now").alias("now"), F.sum("ago").alias("ago"))
+    # A department's sales lie together before each is written for two weeks, so that only one row of it moves.
+    sales = sales.repartition("store_id", "dept_id")
+    this = F.struct(F.col("week"), F.col("amount").alias("now"), none.alias("ago"))
+    later = F.struct(F.date_add("week", 364).alias("week"), none.alias("now"), F.col("amount").alias("ago"))
+    both_times = sales.select("store_id", "dept_id", F.inline(F.array(this, later)))
+    departments = both_times.groupBy("store_id", "dept_id", "week").agg(F.sum("now").alias("now"), F.sum("ago").alias("ago"))
     weeks = departments.groupBy("week").agg(F.count("now").alias("a"), F.count("ago").alias("b")).where("a > 0 and b > 0").select("week")
     both = F.col("now").isNotNull() & F.col("ago").isNotNull()
 
