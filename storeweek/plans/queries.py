@@ -82,15 +82,9 @@ class Inputs:
 
     @cached_property
     def timeline(self) -> SourceTimeline:
+        """The timeline of all builds; a query that reads it more than once moves the raw rows once."""
         return SourceTimeline(self.raw_sales, self.raw_features, self.runs)
 
-    @cached_property
-    def shared_timeline(self) -> SourceTimeline:
-        """The timeline with its states written once, for queries that read them more than once."""
-        tl = SourceTimeline(self.raw_sales, self.raw_features, self.runs)
-        tl.states = pipeline.stored(tl.states, f"{new_work_dir(self.spark, 'states')}/states")
-        return tl
-
     @cached_property
     def sales_timeline(self) -> SourceTimeline:
         """The timeline of sales alone, all that the dimensions need."""
@@ -107,14 +101,14 @@ class Inputs:
     def last_source(self) -> DataFrame:
         """The source of the last succeeded build: enriched sales at its clock."""
         t = self.runs.stamps[-1]
+        return self.source_at(t)
+
+    def source_at(self, clock: dt.datetime | None) -> DataFrame:
+        """Enriched sales as loaded until ``clock``."""
         return marts.sales_enriched(
-            latest.latest_sales(self.raw_sales, t), latest.latest_features(self.raw_features, t)
+            latest.latest_sales(self.raw_sales, clock, keyed=True), latest.latest_features(self.raw_features, clock, keyed=True)
         )
 
-    def stored_last_source(self) -> DataFrame:
-        """The same, written aside for a step that checks it before using it."""
-        return pipeline.stored(self.last_source(), f"{new_work_dir(self.spark, 'last-source')}/source")
-
     def target_before_last(self) -> DataFrame:
         """The versioned fact after every succeeded build except the last."""
         return self.timeline_until(len(self.runs) - 1).fact_history() if len(self.runs) > 1 else self._empty_fact()
@@ -170,8 +164,7 @@ def dim_store_build(spark, folder):
 
 
 def sales_enriched(spark, folder):
-    i = Inputs(spark, folder)
-    return marts.sales_enriched(latest.latest_sales(i.raw_sales), latest.latest_features(i.raw_features))
+    return Inputs(spark, folder).source_at(None)
 
 
 def fact_first_build(spark, folder):
@@ -237,7 +230,7 @@ def dim_store_history(spark, folder):
 
 
 def except_current_state(spark, folder):
-    tl = Inputs(spark, folder).shared_timeline
+    tl = Inputs(spark, folder).timeline
     return quality.except_current_state(tl.fact_history(), marts.snapshot_to_fact(tl.snapshot_history()))
 
 
@@ -245,7 +238,7 @@ def fact_reconciliation_by_run(spark, folder):
     """Where the two facts disagree if the snapshot step of build ``SKIPPED_SNAPSHOT_RUN_ID`` never ran."""
     i = Inputs(spark, folder)
     skipped = [i.runs.index_of(SKIPPED_SNAPSHOT_RUN_ID)] if SKIPPED_SNAPSHOT_RUN_ID in i.runs.ids else []
-    return i.shared_timeline.disagreements(skipped)
+    return i.timeline.disagreements(skipped)
 
 
 def sales_restatement_by_run(spark, folder):
@@ -277,29 +270,29 @@ def scd2_close_changed(spark, folder):
 
 def scd2_apply_run(spark, folder):
     i = Inputs(spark, folder)
-    return scd.scd2_apply(i.target_before_last(), i.stored_last_source(), i.runs.stamps[-1])
+    return scd.scd2_apply(i.target_before_last(), i.last_source(), i.runs.stamps[-1])
 
 
 def snapshot_apply_run(spark, folder):
     i = Inputs(spark, folder)
-    return scd.scd2_snapshot(i.snapshot_before_last(), i.stored_last_source(), i.runs.stamps[-1])
+    return scd.scd2_snapshot(i.snapshot_before_last(), i.last_source(), i.runs.stamps[-1])
 
 
 # ---- reports --------------------------------------------------------------
 def sales_by_store_holiday(spark, folder):
     i = Inputs(spark, folder)
-    tl = i.shared_timeline
+    tl = i.timeline
     return reports.sales_by_store_holiday(scd.current_versions(tl.fact_history()), tl.dim_date_history())
 
 
 def sales_by_store_holiday_all_versions(spark, folder):
-    tl = Inputs(spark, folder).shared_timeline
+    tl = Inputs(spark, folder).timeline
     return reports.sales_by_store_holiday(tl.fact_history(), tl.dim_date_history())
 
 
 def sales_by_store_type(spark, folder):
     i = Inputs(spark, folder)
-    tl = i.shared_timeline
+    tl = i.timeline
     current = scd.current_versions(tl.fact_history())
     return reports.sales_by_store_type(current, tl.dim_store_history(i.raw_stores), tl.dim_date_history())
 
@@ -374,7 +367,7 @@ def late_sales_rows(spark, folder):
 
 def fact_keys_missing_dim_store(spark, folder):
     i = Inputs(spark, folder)
-    tl = i.shared_timeline
+    tl = i.timeline
     return reports.fact_keys_missing_dim_store(
         scd.current_versions(tl.fact_history()), tl.dim_store_history(i.raw_stores)
     )
@@ -391,7 +384,7 @@ def load_to_run_assignment(spark, folder):
 
 # ---- quality --------------------------------------------------------------
 def _warehouse_tables(i: Inputs) -> dict[str, DataFrame]:
-    tl = i.shared_timeline
+    tl = i.timeline
     return {
         "stg_stores": staging.stg_stores(i.raw_stores),
         "stg_sales": staging.stg_sales(i.raw_sales),
@@ -430,7 +423,7 @@ def check_unique_combination(spark, folder):
 
 def check_foreign_key(spark, folder):
     i = Inputs(spark, folder)
-    tl = i.shared_timeline
+    tl = i.timeline
     return quality.check_foreign_key(
         tl.fact_history(), tl.dim_date_history(), "date_id", ["store_id", "dept_id", "date_id"]
     )
@@ -438,7 +431,7 @@ def check_foreign_key(spark, folder):
 
 def duplicate_key_count(spark, folder):
     i = Inputs(spark, folder)
-    tl = i.shared_timeline
+    tl = i.timeline
     parts = [
         quality.duplicate_key_count(i.raw_sales, "raw_sales", ["store", "dept", "date"]),
         quality.duplicate_key_count(i.raw_features, "raw_features", ["store", "date"]),
@@ -454,11 +447,11 @@ def duplicate_key_count(spark, folder):
 
 def table_row_counts(spark, folder):
     i = Inputs(spark, folder)
-    tl = i.shared_timeline
+    tl = i.timeline
     hist = tl.fact_history()
     snap = tl.snapshot_history()
     t = i.runs.stamps[-1]
-    enriched = marts.sales_enriched(latest.latest_sales(i.raw_sales, t), latest.latest_features(i.raw_features, t))
+    enriched = i.source_at(t)
     return quality.table_row_counts(
         {
             "raw_stores": i.raw_stores,
@@ -486,9 +479,9 @@ def _count(df: DataFrame) -> DataFrame:
 
 def check_row_counts(spark, folder):
     i = Inputs(spark, folder)
-    tl = i.shared_timeline
+    tl = i.timeline
     t = i.runs.stamps[-1]
-    enriched = marts.sales_enriched(latest.latest_sales(i.raw_sales, t), latest.latest_features(i.raw_features, t))
+    enriched = i.source_at(t)
     hist = tl.fact_history()
     ever = tl.states.where("present").select("store", "dept", "date").distinct()
     closed_expected = tl.run_change_summary().agg(F.sum("changed_keys").alias("n"))
@@ -529,9 +522,9 @@ def correct_sales_and_rebuild(spark, folder):
     hit = (F.col("store") == CORRECTED_STORE) & (F.col("date") == F.lit(CORRECTED_WEEK))
     amount = (F.col("weekly_sales") + CORRECTION).cast(S.RAW_SALES["weekly_sales"].dataType)
     corrected = _rewritten(i, "raw_sales", scd.update_where(i.raw_sales, hit, {"weekly_sales": amount}))
-    sales = latest.latest_sales(corrected, NEXT_BUILD_TS)
-    source = marts.sales_enriched(sales, latest.latest_features(i.raw_features, NEXT_BUILD_TS))
-    tl = i.shared_timeline
+    sales = latest.latest_sales(corrected, NEXT_BUILD_TS, keyed=True)
+    source = marts.sales_enriched(sales, latest.latest_features(i.raw_features, NEXT_BUILD_TS, keyed=True))
+    tl = i.timeline
     fact = scd.scd2_apply(tl.fact_history(), source, NEXT_BUILD_TS)
     snapshot = scd.scd2_snapshot(tl.snapshot_history(), source, NEXT_BUILD_TS)
     dates = scd.scd1_merge(tl.dim_date_history(), marts.dim_date_build(sales, NEXT_BUILD_TS), ["date_id"])
