@@ -85,6 +85,13 @@ class Inputs:
         """The timeline of all builds; a query that reads it more than once moves the raw rows once."""
         return SourceTimeline(self.raw_sales, self.raw_features, self.runs)
 
+    @cached_property
+    def shared_timeline(self) -> SourceTimeline:
+        """The timeline with its states written once, for callers that start several jobs on it."""
+        tl = SourceTimeline(self.raw_sales, self.raw_features, self.runs)
+        tl.states = pipeline.stored(tl.states, f"{new_work_dir(self.spark, 'states')}/states")
+        return tl
+
     @cached_property
     def sales_timeline(self) -> SourceTimeline:
         """The timeline of sales alone, all that the dimensions need."""
