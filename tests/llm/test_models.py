@@ -111,12 +111,18 @@ def test_rare_and_long_contexts_are_states(docs_of, monkeypatch):
             state = next(run[i - d : i] for d in range(min(i, 7), -1, -1) if run[i - d : i] in states)
             spelled += math.log10(states[state][run[i]])
         want += math.log10(((words[word] + 1) / (words.total() + len(words) + 1) + 10**spelled) / 2)
-    for share in (5e-7, 1e-3, 2.0):  # all runs, some and none travel with the tasks
-        monkeypatch.setattr(suffix_tree_lm, "FREQUENT_RUNS", share)
+    for parts in (1, 48, 700):  # the whole tree together, some branches, and nearly each by itself
+        monkeypatch.setattr(suffix_tree_lm, "PARTS", parts)
         got = suffix_tree_lm.score_texts(docs_of({1: text}), F.lit(False)).first()
         assert math.isclose(got.score, want, rel_tol=1e-5)
 
 
+def test_texts_ask_for_their_contexts_together(docs_of, monkeypatch):
+    monkeypatch.setattr(suffix_tree_lm, "PARTS", 5)
+    docs = docs_of({i: prose(i, 400) for i in range(40)}).coalesce(1).withColumn("held_out", F.col("doc_id") % 2 == 0)
+    assert suffix_tree_lm.answers(suffix_tree_lm.text_chunks(docs)).count() == 2 * 5  # not a row for each context
+
+
 def test_pages_are_laid_out_as_seen():
     html = """<title>t</title><body><h1>Head  line</h1><p>One<br>two<p>Next &amp; last<script>no()</script>
     <ul><li>a<li>b<ol start=3><li>x</ol></ul><div hidden>no</div><div style="display: none">no</div>
