@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 
+from storeweek.operators import scd
 from storeweek.plans import queries
+from storeweek.plans.pipeline import Warehouse
 
 
 @pytest.mark.parametrize(
@@ -24,3 +27,12 @@ def test_single_sales_are_not_shuffled_again(spark, small_folder, name):
     moved = re.findall(r"Exchange hashpartitioning\((.*?)\), ENSURE_REQUIREMENTS", plan)
     assert not [keys for keys in moved if "dept" in keys]  # others hold sums per store or week
     assert "REPARTITION_BY_COL" in plan
+
+
+def test_first_versions_are_not_shuffled_to_meet_an_empty_fact(spark, small_folder, tmp_path):
+    source = queries.fact_first_build(spark, small_folder)
+    source.write.parquet(f"{tmp_path}/source")
+    fact = Warehouse(spark, f"{tmp_path}/warehouse").read("fact_sales")
+    step = scd.scd2_apply(fact, spark.read.parquet(f"{tmp_path}/source"), dt.datetime(2027, 1, 1))
+    assert step.count() == source.count()
+    assert "Exchange" not in step._jdf.queryExecution().executedPlan().toString()
