@@ -116,13 +116,18 @@ class Inputs:
             latest.latest_sales(self.raw_sales, clock, keyed=True), latest.latest_features(self.raw_features, clock, keyed=True)
         )
 
+    @property
+    def timeline_before_last(self) -> SourceTimeline:
+        """The timeline of all builds but the last, for queries that also read the last one's source."""
+        return SourceTimeline(self.raw_sales, self.raw_features, self.runs, len(self.runs) - 1)
+
     def target_before_last(self) -> DataFrame:
         """The versioned fact after every succeeded build except the last."""
-        return self.timeline_until(len(self.runs) - 1).fact_history() if len(self.runs) > 1 else self._empty_fact()
+        return self.timeline_before_last.fact_history() if len(self.runs) > 1 else self._empty_fact()
 
     def snapshot_before_last(self) -> DataFrame:
         if len(self.runs) > 1:
-            return self.timeline_until(len(self.runs) - 1).snapshot_history()
+            return self.timeline_before_last.snapshot_history()
         return self.spark.createDataFrame([], S.SALES_SNAPSHOT)
 
     def _empty_fact(self) -> DataFrame:

@@ -29,6 +29,17 @@ def test_single_sales_are_not_shuffled_again(spark, small_folder, name):
     assert "REPARTITION_BY_COL" in plan
 
 
+@pytest.mark.parametrize(
+    "name", ["scd2_apply_run", "scd2_new_keys", "scd2_vanished_keys", "table_row_counts"]
+)
+def test_history_and_source_share_the_shuffle_of_raw_rows(spark, small_folder, name):
+    found = getattr(queries, name)(spark, small_folder)
+    found.collect()
+    final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    dealt = set(re.findall(r"REPARTITION_BY_COL, \[plan_id=(\d+)\]", final))
+    assert len(dealt) == 2  # raw sales and store-week conditions
+
+
 def test_first_versions_are_not_shuffled_to_meet_an_empty_fact(spark, small_folder, tmp_path):
     source = queries.fact_first_build(spark, small_folder)
     source.write.parquet(f"{tmp_path}/source")
