@@ -22,7 +22,7 @@ from storeweek.operators.likeness import most_alike
 from storeweek.operators.regression import effects_within_groups
 from storeweek.operators.screening import out_of_range
 from storeweek.plans import forecast, marts, pipeline, recovery, reports, staging
-from storeweek.plans.timeline import Runs, SourceTimeline
+from storeweek.plans.timeline import SKEY, Runs, SourceTimeline
 from storeweek.session import configure, new_work_dir
 from storeweek.sources import landing
 from storeweek.sources.catalog import Catalog
@@ -495,7 +495,7 @@ def check_row_counts(spark, folder):
     t = i.runs.stamps[-1]
     enriched = i.source_at(t)
     hist = tl.fact_history()
-    ever = tl.states.where("present").select("store", "dept", "date").distinct()
+    ever = tl.states.where("present").select(*SKEY).distinct()
     closed_expected = tl.run_change_summary().agg(F.sum("changed_keys").alias("n"))
     return quality.check_row_counts(
         {
