@@ -30,7 +30,7 @@ def test_single_sales_are_not_shuffled_again(spark, small_folder, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["scd2_apply_run", "scd2_new_keys", "scd2_vanished_keys", "table_row_counts"]
+    "name", ["scd2_apply_run", "scd2_new_keys", "scd2_vanished_keys", "table_row_counts", "check_row_counts", "except_current_state"]
 )
 def test_history_and_source_share_the_shuffle_of_raw_rows(spark, small_folder, name):
     found = getattr(queries, name)(spark, small_folder)
