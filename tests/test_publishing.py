@@ -11,6 +11,7 @@ from storeweek import schemas as S
 from storeweek.operators import latest
 from storeweek.plans import recovery, reports
 from storeweek.plans.pipeline import TABLES, BuildFailed, Warehouse
+from storeweek.sources import catalog as catalogs
 from storeweek.sources import landing
 from storeweek.sources.catalog import Catalog, differences
 from storeweek.streaming import file_ingest
@@ -111,6 +112,24 @@ def test_a_build_rewrites_only_weeks_that_loads_touched(spark, tmp_path, inputs)
     assert warehouse.catalog.state().folders["fact_sales"][:2] == state.folders["fact_sales"]
 
 
+def test_many_weeks_are_rewritten_where_they_lie(spark, tmp_path, monkeypatch):
+    """Finding ranges of weeks would compute every version twice."""
+    weeks = [dt.date(2020, 1, 3) + dt.timedelta(weeks=i) for i in range(2 * spark.sparkContext.defaultParallelism)]
+    warehouse = Warehouse(spark, str(tmp_path / "w"))
+    for day, amount in enumerate((D(1), D(2))):
+        at = MONDAY + dt.timedelta(days=day)
+        sales = [(1, d, w, amount * d if d < 3 else D(9), False, at, f"sales/{day}.csv") for d in (1, 2, 3) for w in weeks]
+        with warehouse.catalog.change() as c:
+            c.append("raw_sales", spark.createDataFrame(sales, S.RAW_SALES))
+        if day:
+            monkeypatch.setattr(catalogs, "in_week_ranges", lambda rows: pytest.fail("rows are dealt out in ranges"))
+        warehouse.build(at)
+    versions = warehouse.read("fact_sales").groupBy("dept_id", "store_weekly_sales", "vrsn_end_date").count().collect()
+    n, end, last = len(weeks), dt.date(9999, 12, 31), MONDAY.date() + dt.timedelta(days=1)
+    assert {tuple(r) for r in versions} == {(1, D(1), last, n), (1, D(2), end, n), (2, D(2), last, n), (2, D(4), end, n), (3, D(9), end, n)}
+    assert warehouse.read("fact_sales_v2").count() == warehouse.read("sales_snapshot").count() == 5 * n
+
+
 def test_a_failing_build_publishes_only_its_log_entry(spark, tmp_path, inputs, monkeypatch):
     raw, _, _ = inputs
     warehouse = Warehouse(spark, str(tmp_path / "w"), raw)
