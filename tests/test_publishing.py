@@ -13,7 +13,7 @@ from storeweek.plans import recovery, reports
 from storeweek.plans.pipeline import TABLES, BuildFailed, Warehouse
 from storeweek.sources import catalog as catalogs
 from storeweek.sources import landing
-from storeweek.sources.catalog import Catalog, differences
+from storeweek.sources.catalog import Catalog, contents, differences
 from storeweek.streaming import file_ingest
 
 MONDAY = dt.datetime(2020, 3, 2, 4)
@@ -60,6 +60,28 @@ def test_differences_count_repeats_and_nulls(spark):
     assert [tuple(r) for r in differences({"t": left}, {"t": right}).collect()] == [("t", 3, 2)]
 
 
+def test_contents_tell_repeats_and_nulls_apart_without_a_shuffle_of_rows(spark):
+    def held(*rows):
+        return contents({"t": spark.createDataFrame(rows, "x int, y int, z string")})["t"]
+
+    assert held((1, None, "a"), (2, 2, "b")) == held((2, 2, "b"), (1, None, "a"))
+    others = [held((None, 1, "a"), (2, 2, "b")), held((1, None, "a")), held((1, None, "a"), (1, None, "a")), held((2, 2, "b"), (2, 2, "b")), held()]
+    assert len({held((1, None, "a"), (2, 2, "b")), *others}) == 6
+    assert held().rows_seen == 0
+
+
+def test_a_drill_compares_rows_only_in_tables_that_differ(spark, tmp_path, inputs, monkeypatch):
+    raw, lines, files = inputs
+    warehouse = Warehouse(spark, str(tmp_path / "w"), raw)
+    compared = []
+    monkeypatch.setattr(recovery, "TABLES", ["raw_stores"])
+    monkeypatch.setattr(recovery, "differences", lambda left, right: compared.append([*left]) or differences(left, right))
+    monkeypatch.setattr(Warehouse, "reload", lambda self, *a: self.ingest(*a[:3]))
+    rows = recovery.interrupted_reloads(warehouse, lines, files, MONDAY, MONDAY).collect()
+    assert [(r.stopped_after, r.rows_seen, r.differences) for r in rows] == [("raw_stores", 1, 0), ("none", 3, 0)]
+    assert compared == []
+
+
 def test_a_load_stopped_after_any_write_and_repeated_later_loses_nothing(spark, tmp_path, inputs):
     raw, lines, files = inputs
     later = MONDAY + dt.timedelta(hours=1)
